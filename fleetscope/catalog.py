@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetscope.operators import reports
+from fleetscope.operators import profiling, reports
 from fleetscope.sources.tables import read_table
 
 
@@ -82,3 +82,50 @@ def scaling_hours(spark, root, **kw):
 
 def model_version_accuracy(spark, root):
     return reports.model_version_accuracy(_wm(spark, root), _pred(spark, root))
+
+
+# -------------------------------------------------------------- profiling
+
+
+def describe_metrics(spark, root):
+    return profiling.describe_metrics(_wm(spark, root))
+
+
+def missing_profile(spark, root):
+    return profiling.missing_profile(_wm(spark, root))
+
+
+def histograms(spark, root, **kw):
+    return profiling.histograms(_wm(spark, root), **kw)
+
+
+def box_stats(spark, root):
+    return profiling.box_stats(_wm(spark, root))
+
+
+def correlation_matrix(spark, root):
+    return profiling.correlation_matrix(_wm(spark, root))
+
+
+def seasonal_profile(spark, root):
+    return profiling.seasonal_profile(_wm(spark, root))
+
+
+def class_profile(spark, root):
+    return profiling.class_profile(_wm(spark, root))
+
+
+def scale_event_timing(spark, root):
+    return profiling.scale_event_timing(_wm(spark, root))
+
+
+def service_profile(spark, root, **kw):
+    return profiling.service_profile(_wm(spark, root), **kw)
+
+
+def cluster_profile(spark, root):
+    return profiling.cluster_profile(_wm(spark, root))
+
+
+def dataset_summary(spark, root):
+    return profiling.dataset_summary(_wm(spark, root))

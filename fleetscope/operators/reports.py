@@ -21,10 +21,6 @@ from pyspark.sql import functions as F
 from fleetscope.functions.columns import as_of_bound, hour_start, round_half, utc_date
 from fleetscope.operators.readings import current_predictions, current_readings, scored_readings
 
-CPU = F.col("cpu_utilization")
-MEM = F.col("memory_utilization")
-NET = F.col("network_utilization")
-COST = F.col("cost")
 
 
 def _quantiles(col: Column, qs: list[float], names: list[str], accuracy: int | None = None):
@@ -47,22 +43,22 @@ def hourly_metrics(
 ) -> DataFrame:
     """Hourly cpu distribution, memory, network, cost and scale events per series."""
     df = _window(raw, as_of, days).withColumn("hour", hour_start())
-    cpu_q, _ = _quantiles(CPU, [0.25, 0.5, 0.75, 0.95], [], accuracy)
-    mem_q, _ = _quantiles(MEM, [0.95], [], accuracy)
+    cpu_q, _ = _quantiles(F.col("cpu_utilization"), [0.25, 0.5, 0.75, 0.95], [], accuracy)
+    mem_q, _ = _quantiles(F.col("memory_utilization"), [0.95], [], accuracy)
     agg = df.groupBy("hour", "service_id", "cluster_id").agg(
         F.count(F.lit(1)).alias("record_count"),
-        F.avg(CPU).alias("avg_cpu"),
-        F.min(CPU).alias("min_cpu"),
-        F.max(CPU).alias("max_cpu"),
+        F.avg(F.col("cpu_utilization")).alias("avg_cpu"),
+        F.min(F.col("cpu_utilization")).alias("min_cpu"),
+        F.max(F.col("cpu_utilization")).alias("max_cpu"),
         cpu_q.alias("_cq"),
-        F.stddev_samp(CPU).alias("stddev_cpu"),
-        F.avg(MEM).alias("avg_memory"),
-        F.max(MEM).alias("max_memory"),
+        F.stddev_samp(F.col("cpu_utilization")).alias("stddev_cpu"),
+        F.avg(F.col("memory_utilization")).alias("avg_memory"),
+        F.max(F.col("memory_utilization")).alias("max_memory"),
         mem_q.alias("_mq"),
-        F.avg(NET).alias("avg_network"),
-        F.max(NET).alias("max_network"),
-        F.sum(COST).alias("total_cost"),
-        F.avg(COST).alias("avg_cost"),
+        F.avg(F.col("network_utilization")).alias("avg_network"),
+        F.max(F.col("network_utilization")).alias("max_network"),
+        F.sum(F.col("cost")).alias("total_cost"),
+        F.avg(F.col("cost")).alias("avg_cost"),
         F.count_if(F.col("scale_event") == 1).alias("scale_events"),
     )
     return agg.select(
@@ -84,11 +80,11 @@ def top_consumers(
     """The costliest series of the trailing window with usage peaks."""
     df = _window(raw, as_of, days)
     agg = df.groupBy("service_id", "cluster_id").agg(
-        F.avg(CPU).alias("avg_cpu"),
-        F.max(CPU).alias("peak_cpu"),
-        F.avg(MEM).alias("avg_memory"),
-        F.max(MEM).alias("peak_memory"),
-        F.sum(COST).alias("total_cost"),
+        F.avg(F.col("cpu_utilization")).alias("avg_cpu"),
+        F.max(F.col("cpu_utilization")).alias("peak_cpu"),
+        F.avg(F.col("memory_utilization")).alias("avg_memory"),
+        F.max(F.col("memory_utilization")).alias("peak_memory"),
+        F.sum(F.col("cost")).alias("total_cost"),
         F.count(F.lit(1)).alias("observation_count"),
         F.count_if(F.col("scale_event") == 1).alias("scaling_events"),
     ).withColumn("cost_per_observation", F.col("total_cost") / F.col("observation_count"))
@@ -109,13 +105,13 @@ def prediction_vs_actual(
         "timestamp", "service_id", "cluster_id", "id", "predicted_cpu", "predicted_memory"
     )
     j = readings.join(preds, ["timestamp", "service_id", "cluster_id"], "left")
-    err_cpu = CPU - F.col("predicted_cpu")
-    err_mem = MEM - F.col("predicted_memory")
+    err_cpu = F.col("cpu_utilization") - F.col("predicted_cpu")
+    err_mem = F.col("memory_utilization") - F.col("predicted_memory")
     agg = j.groupBy(hour_start().alias("hour"), "service_id").agg(
         F.count(F.lit(1)).alias("samples"),
-        F.avg(CPU).alias("avg_actual_cpu"),
+        F.avg(F.col("cpu_utilization")).alias("avg_actual_cpu"),
         F.avg("predicted_cpu").alias("avg_predicted_cpu"),
-        F.avg(MEM).alias("avg_actual_memory"),
+        F.avg(F.col("memory_utilization")).alias("avg_actual_memory"),
         F.avg("predicted_memory").alias("avg_predicted_memory"),
         round_half(F.avg(F.abs(err_cpu)), 4).alias("mae_cpu"),
         round_half(F.sqrt(F.avg(err_cpu * err_cpu)), 4).alias("rmse_cpu"),
@@ -126,12 +122,12 @@ def prediction_vs_actual(
 
 
 def _savings_stats(df: DataFrame, min_avg_cpu: float, accuracy: int | None) -> DataFrame:
-    q, _ = _quantiles(CPU, [0.95, 0.05], [], accuracy)
+    q, _ = _quantiles(F.col("cpu_utilization"), [0.95, 0.05], [], accuracy)
     agg = df.groupBy("service_id", "cluster_id").agg(
-        F.avg(CPU).alias("avg_cpu"),
+        F.avg(F.col("cpu_utilization")).alias("avg_cpu"),
         q.alias("_q"),
-        F.max(CPU).alias("max_cpu"),
-        F.sum(COST).alias("total_cost"),
+        F.max(F.col("cpu_utilization")).alias("max_cpu"),
+        F.sum(F.col("cost")).alias("total_cost"),
         F.count(F.lit(1)).alias("observation_count"),
     )
     return (
@@ -172,17 +168,17 @@ def anomalous_hours(
 ) -> DataFrame:
     """Hours in which a series scaled or ran hot (max above 0.85)."""
     df = _window(raw, as_of, days)
-    q, _ = _quantiles(CPU, [0.95], [], accuracy)
+    q, _ = _quantiles(F.col("cpu_utilization"), [0.95], [], accuracy)
     agg = df.groupBy(hour_start().alias("hour"), "service_id", "cluster_id").agg(
         F.count(F.lit(1)).alias("total_observations"),
         F.count_if(F.col("scale_event") == 1).alias("scale_events"),
-        F.avg(CPU).alias("avg_cpu"),
-        F.max(CPU).alias("max_cpu"),
+        F.avg(F.col("cpu_utilization")).alias("avg_cpu"),
+        F.max(F.col("cpu_utilization")).alias("max_cpu"),
         q.alias("_q"),
-        F.avg(MEM).alias("avg_memory"),
-        F.max(MEM).alias("max_memory"),
-        F.count_if(CPU > 0.8).alias("high_cpu_count"),
-        F.count_if(MEM > 0.8).alias("high_memory_count"),
+        F.avg(F.col("memory_utilization")).alias("avg_memory"),
+        F.max(F.col("memory_utilization")).alias("max_memory"),
+        F.count_if(F.col("cpu_utilization") > 0.8).alias("high_cpu_count"),
+        F.count_if(F.col("memory_utilization") > 0.8).alias("high_memory_count"),
     )
     out = agg.filter(
         (F.col("scale_events") > 0) | (F.col("max_cpu") > 0.85) | (F.col("max_memory") > 0.85)
@@ -201,21 +197,21 @@ def daily_summary(
 ) -> DataFrame:
     """Daily per-service roll-up of records, clusters, usage and cost."""
     df = _window(raw, as_of, days)
-    cq, _ = _quantiles(CPU, [0.95], [], accuracy)
-    mq, _ = _quantiles(MEM, [0.95], [], accuracy)
+    cq, _ = _quantiles(F.col("cpu_utilization"), [0.95], [], accuracy)
+    mq, _ = _quantiles(F.col("memory_utilization"), [0.95], [], accuracy)
     agg = df.groupBy(utc_date().alias("date"), "service_id").agg(
         F.count(F.lit(1)).alias("total_records"),
         F.count_distinct("cluster_id").alias("unique_clusters"),
-        F.avg(CPU).alias("avg_cpu"),
-        F.max(CPU).alias("max_cpu"),
+        F.avg(F.col("cpu_utilization")).alias("avg_cpu"),
+        F.max(F.col("cpu_utilization")).alias("max_cpu"),
         cq.alias("_cq"),
-        F.avg(MEM).alias("avg_memory"),
+        F.avg(F.col("memory_utilization")).alias("avg_memory"),
         mq.alias("_mq"),
-        F.avg(NET).alias("avg_network"),
-        F.sum(COST).alias("total_cost"),
+        F.avg(F.col("network_utilization")).alias("avg_network"),
+        F.sum(F.col("cost")).alias("total_cost"),
         F.sum("scale_event").cast("bigint").alias("total_scale_events"),
-        F.count_if(CPU > 0.85).alias("high_cpu_events"),
-        F.count_if(MEM > 0.85).alias("high_memory_events"),
+        F.count_if(F.col("cpu_utilization") > 0.85).alias("high_cpu_events"),
+        F.count_if(F.col("memory_utilization") > 0.85).alias("high_memory_events"),
     )
     out = agg.select(
         "date", "service_id", "total_records", "unique_clusters",
@@ -281,16 +277,16 @@ def recommendation_impact(recommendations: DataFrame) -> DataFrame:
 def cluster_efficiency(raw: DataFrame, days: float = 7, as_of=None) -> DataFrame:
     """Hourly cluster health: services, load and spread, cost, hot readings."""
     df = _window(raw, as_of, days)
-    both = F.when(CPU.isNotNull() & MEM.isNotNull(), CPU + MEM)
+    both = F.when(F.col("cpu_utilization").isNotNull() & F.col("memory_utilization").isNotNull(), F.col("cpu_utilization") + F.col("memory_utilization"))
     agg = df.groupBy(hour_start().alias("hour"), "cluster_id").agg(
         F.count_distinct("service_id").alias("active_services"),
         F.count(F.lit(1)).alias("total_observations"),
-        round_half(F.avg(CPU), 4).alias("cluster_avg_cpu"),
-        round_half(F.stddev_samp(CPU), 4).alias("cpu_stddev"),
-        round_half(F.avg(MEM), 4).alias("cluster_avg_memory"),
-        round_half(F.stddev_samp(MEM), 4).alias("memory_stddev"),
-        round_half(F.sum(COST), 2).alias("cluster_cost"),
-        F.count_if(CPU > 0.8).alias("high_cpu_observations"),
+        round_half(F.avg(F.col("cpu_utilization")), 4).alias("cluster_avg_cpu"),
+        round_half(F.stddev_samp(F.col("cpu_utilization")), 4).alias("cpu_stddev"),
+        round_half(F.avg(F.col("memory_utilization")), 4).alias("cluster_avg_memory"),
+        round_half(F.stddev_samp(F.col("memory_utilization")), 4).alias("memory_stddev"),
+        round_half(F.sum(F.col("cost")), 2).alias("cluster_cost"),
+        F.count_if(F.col("cpu_utilization") > 0.8).alias("high_cpu_observations"),
         F.count_if(F.col("scale_event") == 1).alias("scaling_events"),
         round_half(F.avg(both) / F.lit(2.0), 4).alias("avg_resource_utilization"),
     )
@@ -308,18 +304,18 @@ def hourly_aggregates(
     if cluster_id is not None:
         df = df.filter(F.col("cluster_id") == F.lit(cluster_id))
     df = current_readings(df)
-    cq, _ = _quantiles(CPU, [0.95], [], accuracy)
-    mq, _ = _quantiles(MEM, [0.95], [], accuracy)
+    cq, _ = _quantiles(F.col("cpu_utilization"), [0.95], [], accuracy)
+    mq, _ = _quantiles(F.col("memory_utilization"), [0.95], [], accuracy)
     agg = df.groupBy(hour_start().alias("hour"), "service_id", "cluster_id").agg(
-        F.avg(CPU).alias("avg_cpu"),
-        F.max(CPU).alias("max_cpu"),
+        F.avg(F.col("cpu_utilization")).alias("avg_cpu"),
+        F.max(F.col("cpu_utilization")).alias("max_cpu"),
         cq.alias("_cq"),
-        F.avg(MEM).alias("avg_memory"),
-        F.max(MEM).alias("max_memory"),
+        F.avg(F.col("memory_utilization")).alias("avg_memory"),
+        F.max(F.col("memory_utilization")).alias("max_memory"),
         mq.alias("_mq"),
-        F.avg(NET).alias("avg_network"),
-        F.max(NET).alias("max_network"),
-        F.sum(COST).alias("total_cost"),
+        F.avg(F.col("network_utilization")).alias("avg_network"),
+        F.max(F.col("network_utilization")).alias("max_network"),
+        F.sum(F.col("cost")).alias("total_cost"),
         F.count(F.lit(1)).alias("record_count"),
         F.sum("scale_event").cast("bigint").alias("scale_events"),
     )
@@ -337,10 +333,10 @@ def top_resource_consumers(
     """The costliest series of the trailing window with mean usage."""
     df = _window(raw, as_of, days)
     agg = df.groupBy("service_id", "cluster_id").agg(
-        F.avg(CPU).alias("avg_cpu"),
-        F.avg(MEM).alias("avg_memory"),
-        F.avg(NET).alias("avg_network"),
-        F.sum(COST).alias("total_cost"),
+        F.avg(F.col("cpu_utilization")).alias("avg_cpu"),
+        F.avg(F.col("memory_utilization")).alias("avg_memory"),
+        F.avg(F.col("network_utilization")).alias("avg_network"),
+        F.sum(F.col("cost")).alias("total_cost"),
         F.count(F.lit(1)).alias("observation_count"),
     )
     return agg.orderBy(
@@ -368,12 +364,12 @@ def prediction_accuracy(
     )
     j = readings.join(preds, ["service_id", "timestamp"], "left")
     agg = j.groupBy(hour_start().alias("hour"), "service_id").agg(
-        F.avg(CPU).alias("actual_cpu"),
+        F.avg(F.col("cpu_utilization")).alias("actual_cpu"),
         F.avg("predicted_cpu").alias("predicted_cpu"),
-        F.avg(F.abs(CPU - F.col("predicted_cpu"))).alias("mae_cpu"),
-        F.avg(MEM).alias("actual_memory"),
+        F.avg(F.abs(F.col("cpu_utilization") - F.col("predicted_cpu"))).alias("mae_cpu"),
+        F.avg(F.col("memory_utilization")).alias("actual_memory"),
         F.avg("predicted_memory").alias("predicted_memory"),
-        F.avg(F.abs(MEM - F.col("predicted_memory"))).alias("mae_memory"),
+        F.avg(F.abs(F.col("memory_utilization") - F.col("predicted_memory"))).alias("mae_memory"),
         F.count(F.lit(1)).alias("samples"),
     )
     return agg.orderBy(F.col("hour").desc(), "service_id")
@@ -399,8 +395,8 @@ def scaling_hours(raw: DataFrame, days: float = 7, as_of=None) -> DataFrame:
     df = _window(raw, as_of, days)
     agg = df.groupBy(hour_start().alias("hour"), "service_id").agg(
         F.count(F.lit(1)).alias("scale_events"),
-        F.avg(CPU).alias("avg_cpu"),
-        F.max(CPU).alias("max_cpu"),
+        F.avg(F.col("cpu_utilization")).alias("avg_cpu"),
+        F.max(F.col("cpu_utilization")).alias("max_cpu"),
         F.count_if(F.col("scale_event") == 1).alias("scaling_instances"),
     )
     return agg.filter(F.col("scaling_instances") > 0).orderBy(
@@ -411,9 +407,9 @@ def scaling_hours(raw: DataFrame, days: float = 7, as_of=None) -> DataFrame:
 def model_version_accuracy(raw: DataFrame, predictions: DataFrame) -> DataFrame:
     """Daily forecast accuracy of each model version against actual cpu."""
     s = scored_readings(raw, predictions).filter(
-        CPU.isNotNull() & F.col("predicted_cpu").isNotNull()
+        F.col("cpu_utilization").isNotNull() & F.col("predicted_cpu").isNotNull()
     )
-    err = F.col("predicted_cpu") - CPU
+    err = F.col("predicted_cpu") - F.col("cpu_utilization")
     return s.groupBy("model_version", utc_date().alias("date")).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(F.abs(err)).alias("mae_cpu"),
