@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetscope.operators import profiling, reports
+from fleetscope.operators import features, profiling, reports, retrieval
+from fleetscope.operators.readings import current_readings
+from fleetscope.schemas import METRICS, READING_KEY
 from fleetscope.sources.tables import read_table
 
 
@@ -129,3 +131,74 @@ def cluster_profile(spark, root):
 
 def dataset_summary(spark, root):
     return profiling.dataset_summary(_wm(spark, root))
+
+
+# --------------------------------------------------------------- features
+def _cur(spark, root):
+    return current_readings(_wm(spark, root))
+
+
+def fill_missing(spark, root):
+    cur = _cur(spark, root).select(*READING_KEY, *METRICS)
+    return features.fill_missing(cur)
+
+
+def temporal_features(spark, root):
+    cur = _cur(spark, root).select(*READING_KEY)
+    return features.temporal_features(cur)
+
+
+def rolling_features(spark, root, **kw):
+    filled = features.fill_missing(_cur(spark, root).select(*READING_KEY, *METRICS))
+    out = features.rolling_features(filled, **kw)
+    return out.drop(*METRICS)
+
+
+def interaction_features(spark, root):
+    cur = _cur(spark, root).select(*READING_KEY, *METRICS, "cost")
+    return features.interaction_features(cur).drop(*METRICS, "cost")
+
+
+def normalize_features(spark, root, split_at="2024-03-11T00:00:00+00:00"):
+    return features.normalize_features(_cur(spark, root), split_at)
+
+
+def create_sequences(spark, root, **kw):
+    return features.create_sequences(_cur(spark, root), **kw)
+
+
+def build_feature_table(spark, root):
+    return features.engineer_features(_cur(spark, root))
+
+
+def feature_matrix(spark, root, target_col="cpu_utilization", groups=None):
+    feats = features.engineer_features(_cur(spark, root))
+    return features.feature_matrix(feats, target_col, groups)
+
+
+# -------------------------------------------------------------- retrieval
+def point_in_time_join(spark, root, **kw):
+    return retrieval.point_in_time_join(
+        read_table(spark, root, "feature_requests"), read_table(spark, root, "service_features"), **kw
+    )
+
+
+def latest_features(spark, root, **kw):
+    return retrieval.latest_features(read_table(spark, root, "service_features"), **kw)
+
+
+def time_rolling_features(spark, root):
+    return retrieval.time_rolling_features(_cur(spark, root))
+
+
+def time_lag_features(spark, root):
+    return retrieval.time_lag_features(_cur(spark, root))
+
+
+def on_demand_features(spark, root):
+    cur = _cur(spark, root).select(*READING_KEY, "cpu_utilization", "memory_utilization")
+    return retrieval.on_demand_features(cur).drop("cpu_utilization", "memory_utilization")
+
+
+def cluster_features(spark, root):
+    return retrieval.cluster_features(_cur(spark, root))

@@ -249,15 +249,15 @@ def service_profile(raw: DataFrame, top: int = 10) -> DataFrame:
     )
     k = max(top, 5)
     head = per.orderBy(F.col("total_cost").desc_nulls_last(), F.col("service_id").asc_nulls_first()).limit(k)
-    total = df.agg(F.sum("cost").alias("_all"), F.lit(1).alias("_k"))
+    total = df.agg(F.sum("cost")).scalar()
     ranked = head.withColumn(
         "rank",
         F.row_number().over(
             _all_rows().orderBy(F.col("total_cost").desc_nulls_last(), F.col("service_id").asc_nulls_first())
         ).cast("int"),
-    ).withColumn("_k", F.lit(1))
+    )
     top5 = F.sum(F.when(F.col("rank") <= 5, F.col("total_cost"))).over(_all_rows())
-    out = ranked.join(total, "_k").withColumn("top5_cost_share", round_half(top5 / F.col("_all"), 4))
+    out = ranked.withColumn("top5_cost_share", round_half(top5 / total, 4))
     return out.filter(F.col("rank") <= top).select(
         "rank", "service_id",
         round_half("avg_cpu", 4).alias("avg_cpu"),
@@ -302,9 +302,9 @@ def dataset_summary(raw: DataFrame) -> DataFrame:
         F.avg("cost").alias("mean_cost"),
         F.count_distinct("timestamp").alias("_timestamps"),
         F.sum("_nulls").cast("bigint").alias("null_cells"),
-    ).withColumn("_k", F.lit(1))
-    distinct_rows = raw.distinct().agg(F.count(F.lit(1)).alias("_distinct"), F.lit(1).alias("_k"))
-    s = stats.join(distinct_rows, "_k")
+    )
+    distinct_rows = raw.distinct().agg(F.count(F.lit(1))).scalar()
+    s = stats.withColumn("_distinct", distinct_rows)
     events = F.coalesce(F.col("scale_events"), F.lit(0))
     return s.select(
         "rows", "services", "clusters", F.col("span_days").cast("bigint").alias("span_days"),
