@@ -11,8 +11,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetscope.operators import features, profiling, reports, retrieval
-from fleetscope.operators.readings import current_readings
+from pyspark.sql import functions as F
+
+from fleetscope import schemas
+from fleetscope.functions import columns as functions_columns
+from fleetscope.operators import (
+    dashboard,
+    evaluation,
+    features,
+    imbalance,
+    monitoring,
+    profiling,
+    reports,
+    retrieval,
+)
+from fleetscope.operators.readings import current_readings, labelled_vectors, scored_readings
+from fleetscope.session import work_dir
+from fleetscope.sources import ingest
 from fleetscope.schemas import METRICS, READING_KEY
 from fleetscope.sources.tables import read_table
 
@@ -202,3 +217,180 @@ def on_demand_features(spark, root):
 
 def cluster_features(spark, root):
     return retrieval.cluster_features(_cur(spark, root))
+
+
+# ------------------------------------------------------------- evaluation
+def _scored(spark, root):
+    return scored_readings(_wm(spark, root), _pred(spark, root))
+
+
+def _flagged(spark, root):
+    s = _scored(spark, root).filter(F.col("scale_event").isNotNull() & F.col("predicted_cpu").isNotNull())
+    return s.select(
+        F.col("scale_event").alias("label"),
+        F.when(F.col("predicted_cpu") > 0.8, 1).otherwise(0).alias("prediction"),
+        F.col("predicted_cpu").alias("score"),
+    )
+
+
+def regression_metrics(spark, root):
+    return evaluation.stored_forecast_errors(_scored(spark, root))
+
+
+def classification_metrics(spark, root):
+    return evaluation.classification_metrics(_flagged(spark, root))
+
+
+def imbalanced_metrics(spark, root):
+    return evaluation.imbalanced_metrics(_flagged(spark, root))
+
+
+def focal_loss(spark, root, alpha=0.25, gamma=2.0):
+    s = _scored(spark, root).filter(F.col("scale_event").isNotNull() & F.col("predicted_cpu").isNotNull())
+    return evaluation.focal_loss(s, "predicted_cpu", "scale_event", alpha, gamma)
+
+
+def random_split(spark, root, test_size=0.2, seed=42):
+    return evaluation.random_split(_cur(spark, root), test_size, seed)
+
+
+def ordered_split(spark, root):
+    return evaluation.ordered_split(_cur(spark, root))
+
+
+def peak_label(spark, root, q=0.75):
+    return evaluation.peak_label(_cur(spark, root), q)
+
+
+# -------------------------------------------------------------- imbalance
+def _labelled(spark, root):
+    return labelled_vectors(_wm(spark, root))
+
+
+def class_weights(spark, root):
+    return imbalance.class_weights(_labelled(spark, root))
+
+
+def sample_weights(spark, root):
+    return imbalance.sample_weights(_labelled(spark, root)).select(*READING_KEY, "label", "weight")
+
+
+def smote(spark, root, sampling_strategy=0.5, k=5, seed=42):
+    return imbalance.smote(_labelled(spark, root), sampling_strategy=sampling_strategy, k=k, seed=seed)
+
+
+# ------------------------------------------------------------- monitoring
+def _events(spark, root):
+    return read_table(spark, root, "monitor_events")
+
+
+def _month(value):
+    return functions_columns.instant(value)
+
+
+def detect_drift(spark, root, baseline=("2024-01-01", "2024-02-01"), current=("2024-03-01", "2024-04-01"),
+                 threshold=0.05):
+    wm = _wm(spark, root)
+    b = current_readings(wm, since=_month(baseline[0]), until=_month(baseline[1]))
+    c = current_readings(wm, since=_month(current[0]), until=_month(current[1]))
+    return monitoring.detect_drift(b, c, threshold=threshold)
+
+
+def model_drift_alerts(spark, root, **kw):
+    return monitoring.model_drift_alerts(_events(spark, root), **kw)
+
+
+def resource_alerts(spark, root, **kw):
+    return monitoring.resource_alerts(_events(spark, root), **kw)
+
+
+def metric_log_summary(spark, root):
+    return monitoring.metric_log_summary(_events(spark, root))
+
+
+def best_run(spark, root, metric="mae", mode="min"):
+    return monitoring.best_run(read_table(spark, root, "experiment_runs"), metric, mode)
+
+
+def compare_runs(spark, root, run_ids=None):
+    runs = read_table(spark, root, "experiment_runs")
+    if run_ids is None:
+        # Default view: the best run of every experiment by MAE, side by side.
+        ids = monitoring.best_run(runs, "mae", "min").select("run_id")
+        return runs.join(ids, "run_id", "left_semi").select(
+            "run_id", F.coalesce("name", "run_id").alias("run_name"), "status", "params", "metrics")
+    return monitoring.compare_runs(runs, run_ids)
+
+
+def latest_model_versions(spark, root, stage="Production"):
+    return monitoring.latest_model_versions(read_table(spark, root, "stage_changes"), stage)
+
+
+def select_best_model(spark, root):
+    return monitoring.select_best_model(read_table(spark, root, "model_performance"))
+
+
+# -------------------------------------------------------------- dashboard
+def fleet_kpis(spark, root):
+    return dashboard.fleet_kpis(_scored(spark, root))
+
+
+def actual_vs_predicted_series(spark, root):
+    return dashboard.actual_vs_predicted_series(_scored(spark, root))
+
+
+def cost_by_service(spark, root):
+    return dashboard.cost_by_service(_scored(spark, root))
+
+
+def service_errors(spark, root, service_id=None):
+    return dashboard.service_errors(_scored(spark, root), service_id)
+
+
+def scaling_recommendations(spark, root, by=("service_id",)):
+    return dashboard.scaling_recommendations(_scored(spark, root), by)
+
+
+# ---------------------------------------------------------------- loading
+def validate_telemetry(spark, root):
+    return ingest.validate_telemetry(_wm(spark, root))
+
+
+def enforce_constraints(spark, root):
+    return ingest.enforce_constraints(read_table(spark, root, "recommendations"))
+
+
+def ingest_telemetry(spark, root, out_dir=None):
+    out = out_dir or work_dir(spark, "ingest")
+    return ingest.store_telemetry(_wm(spark, root), f"{out}/workload_metrics", f"{out}/quarantine")
+
+
+def upsert_readings(spark, root):
+    return ingest.upsert_report(_wm(spark, root))
+
+
+def load_predictions(spark, root, out_dir=None):
+    kept, rejected = ingest.load_predictions(_pred(spark, root))
+    out = out_dir or work_dir(spark, "predictions")
+    ingest.write_partitioned(kept, f"{out}/predictions")
+    rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
+    return ingest.read_partitioned(spark, f"{out}/predictions", schemas.PREDICTIONS).select(*kept.columns)
+
+
+def export_metric_history(spark, root, out_dir=None):
+    out = out_dir or work_dir(spark, "metric-history")
+    return ingest.export_metric_history(_events(spark, root), f"{out}/events")
+
+
+def write_recommendations(spark, root, out_dir=None):
+    advice = dashboard.daily_advice(_scored(spark, root))
+    out = out_dir or work_dir(spark, "recommendations")
+    stored = advice.select(
+        F.col("day").cast("timestamp").alias("timestamp"), "service_id",
+        F.lit("all").alias("cluster_id"), "action_type", "priority", "estimated_cost_savings",
+        F.lit(None).cast("double").alias("estimated_improvement"), F.lit(False).alias("executed"),
+        F.lit(None).cast("timestamp").alias("execution_timestamp"),
+        F.lit(None).cast("double").alias("impact_achieved"), F.current_timestamp().alias("created_at"),
+    )
+    stored.write.mode("append").parquet(f"{out}/recommendations")
+    return advice
