@@ -26,6 +26,7 @@ from fleetscope.operators import (
     retrieval,
 )
 from fleetscope.operators.readings import current_readings, labelled_vectors, scored_readings
+from fleetscope.plans import forecasting, training
 from fleetscope.session import work_dir
 from fleetscope.sources import ingest
 from fleetscope.schemas import METRICS, READING_KEY
@@ -394,3 +395,35 @@ def write_recommendations(spark, root, out_dir=None):
     )
     stored.write.mode("append").parquet(f"{out}/recommendations")
     return advice
+
+
+# ---------------------------------------------------------------- training
+def _tree_report(spark, root, model, out_dir):
+    out = out_dir or work_dir(spark, model)
+    metrics, _, _ = forecasting.fit_tree_forecaster(_cur(spark, root), model, f"{out}/model")
+    return metrics.select("model", "test_rows", "mae", "rmse", "mape")
+
+
+def fit_boosted_trees(spark, root, out_dir=None):
+    return _tree_report(spark, root, "boosted_trees", out_dir)
+
+
+def fit_random_forest(spark, root, out_dir=None):
+    return _tree_report(spark, root, "random_forest", out_dir)
+
+
+def batch_forecast(spark, root, out_dir=None):
+    out = out_dir or work_dir(spark, "batch-forecast")
+    return forecasting.batch_forecast(_cur(spark, root), f"{out}/model", f"{out}/predictions")
+
+
+def train_forecaster(spark, root, model_type="boosted_trees", out_dir=None):
+    out = out_dir or work_dir(spark, "forecaster")
+    report = training.train_forecaster(_cur(spark, root), model_type, f"{out}/model")
+    return report.select("model_type", F.col("feature_count").cast("int").alias("feature_count"),
+                         "mae", "rmse", "mape")
+
+
+def fit_imbalanced(spark, root, use_smote=False, use_class_weights=True, out_dir=None):
+    out = out_dir or work_dir(spark, "classifier")
+    return training.fit_imbalanced(_labelled(spark, root), use_smote, use_class_weights, f"{out}/model")
