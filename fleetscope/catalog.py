@@ -29,6 +29,8 @@ from fleetscope.operators.readings import current_readings, labelled_vectors, sc
 from fleetscope.plans import forecasting, training
 from fleetscope.session import work_dir
 from fleetscope.sources import ingest
+from fleetscope.streaming import scoring as stream_scoring_job
+from fleetscope.streaming import telemetry as stream_telemetry
 from fleetscope.schemas import METRICS, READING_KEY
 from fleetscope.sources.tables import read_table
 
@@ -427,3 +429,40 @@ def train_forecaster(spark, root, model_type="boosted_trees", out_dir=None):
 def fit_imbalanced(spark, root, use_smote=False, use_class_weights=True, out_dir=None):
     out = out_dir or work_dir(spark, "classifier")
     return training.fit_imbalanced(_labelled(spark, root), use_smote, use_class_weights, f"{out}/model")
+
+
+# --------------------------------------------------------------- streaming
+def _stream_source(root):
+    return f"{root.rstrip('/')}/workload_metrics.parquet"
+
+
+def stream_ingest_telemetry(spark, root, out_dir=None):
+    out = out_dir or work_dir(spark, "stream-ingest")
+    return stream_telemetry.stream_ingest_telemetry(
+        spark, _stream_source(root), f"{out}/workload_metrics", f"{out}/quarantine", f"{out}/_checkpoint")
+
+
+def stream_resource_alerts(spark, root, cpu=0.85, out_dir=None):
+    out = out_dir or work_dir(spark, "stream-alerts")
+    return stream_telemetry.stream_resource_alerts(
+        spark, _stream_source(root), out, f"{out}/_checkpoint", cpu=cpu)
+
+
+def stream_cluster_features(spark, root, out_dir=None):
+    out = out_dir or work_dir(spark, "stream-cluster")
+    return stream_telemetry.stream_cluster_features(spark, _stream_source(root), out, f"{out}/_checkpoint")
+
+
+def stream_scoring(spark, root, split_at=forecasting.SPLIT_AT, out_dir=None):
+    """Fit on readings before ``split_at``, seed the history with them, then stream the rest."""
+    out = out_dir or work_dir(spark, "stream-scoring")
+    wm = _wm(spark, root)
+    forecasting.fit_tree_forecaster(current_readings(wm), "boosted_trees", f"{out}/model", split_at,
+                                    {"maxIter": 40, "maxDepth": 6})
+    cut = functions_columns.instant(split_at)
+    earlier, _ = ingest.ingest_telemetry(wm.filter(F.col("timestamp") < cut))
+    ingest.write_partitioned(earlier.join(wm.select("reading_id", "ingested_at").dropDuplicates(["reading_id"]),
+                                          "reading_id"), f"{out}/history")
+    return stream_scoring_job.stream_scoring(
+        spark, _stream_source(root), f"{out}/model", f"{out}/history", out, f"{out}/_checkpoint",
+        since=functions_columns.to_utc(split_at))
