@@ -113,9 +113,13 @@ def knn_exact(pts: DataFrame, k: int, rounds: int = 12) -> DataFrame:
     cell size (no point outside the neighbourhood can be closer); unsettled
     queries repeat with cells twice as wide. Returns ``pid, rank, nv``.
     """
-    dim = len(pts.select("v").first()["v"])
     stats = pts.select(F.posexplode("v").alias("d", "x")).groupBy("d").agg(
         F.min("x").alias("lo"), F.max("x").alias("hi")).collect()
+    # Grid over (at most) the three widest dimensions: a point outside the
+    # neighbourhood is farther than the cell size in those dimensions alone,
+    # so the settle test stays exact while the fan-out stays at 27 cells.
+    grid_dims = [r["d"] for r in sorted(stats, key=lambda r: r["lo"] - r["hi"])[:3]]
+    dim = len(grid_dims)
     n = pts.count()
     span = max((r["hi"] - r["lo"]) for r in stats) or 1.0
     cell = span * (k / max(n, 1)) ** (1.0 / dim) * 2
@@ -123,13 +127,14 @@ def knn_exact(pts: DataFrame, k: int, rounds: int = 12) -> DataFrame:
     for _ in range(dim):
         offsets = [o + [d] for o in offsets for d in (-1, 0, 1)]
     offs = F.array(*[F.array(*[F.lit(x) for x in o]) for o in offsets])
+    pick = F.array(*[F.lit(d) for d in grid_dims])
     settled = None
     pending = pts
     for _ in range(rounds):
         h = F.lit(cell)
-        q = pending.select("pid", "v", F.transform("v", lambda x: F.floor(x / h)).alias("c"))
+        q = pending.select("pid", "v", F.transform(pick, lambda d: F.floor(F.col("v")[d] / h)).alias("c"))
         cand = pts.select(F.col("pid").alias("npid"), F.col("v").alias("nv"),
-                          F.transform("v", lambda x: F.floor(x / h)).alias("_c0"))
+                          F.transform(pick, lambda d: F.floor(F.col("v")[d] / h)).alias("_c0"))
         cand = cand.select("npid", "nv", "_c0", F.explode(offs).alias("_o")).withColumn(
             "c", F.zip_with("_c0", "_o", lambda a, b: a + b)
         ).drop("_c0", "_o")
