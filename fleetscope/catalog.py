@@ -26,7 +26,7 @@ from fleetscope.operators import (
     retrieval,
 )
 from fleetscope.operators.readings import current_readings, labelled_vectors, scored_readings
-from fleetscope.plans import forecasting, training
+from fleetscope.plans import forecasting, recurrent, training
 from fleetscope.session import work_dir
 from fleetscope.sources import ingest
 from fleetscope.streaming import scoring as stream_scoring_job
@@ -466,3 +466,36 @@ def stream_scoring(spark, root, split_at=forecasting.SPLIT_AT, out_dir=None):
     return stream_scoring_job.stream_scoring(
         spark, _stream_source(root), f"{out}/model", f"{out}/history", out, f"{out}/_checkpoint",
         since=functions_columns.to_utc(split_at))
+
+
+# ---------------------------------------------------------------- sequence
+def _pairs(spark, root, split_at):
+    cut = functions_columns.instant(split_at)
+    seq = features.create_sequences(_cur(spark, root))
+    return seq.filter(F.col("timestamp") < cut), seq.filter(F.col("timestamp") >= cut)
+
+
+def fit_sequence_model(spark, root, cells=("lstm", "gru"), split_at=forecasting.SPLIT_AT, out_dir=None,
+                       **settings):
+    """LSTM and GRU one-step forecasters on 24-reading cpu sequences; one report row per cell."""
+    out = out_dir or work_dir(spark, "sequence")
+    earlier, _ = _pairs(spark, root, split_at)
+    pairs = recurrent.split_pairs(earlier)
+    rows = []
+    for cell in cells:
+        cfg = recurrent.RNNConfig(cell=cell, **settings)
+        w, report = recurrent.fit_recurrent(pairs, cfg)
+        recurrent.save_weights(spark, w, cfg, f"{out}/{cell}")
+        rows.append((report["cell"], report["train_loss"], report["val_loss"], int(report["epochs_trained"])))
+    return spark.createDataFrame(rows, "cell string, train_loss double, val_loss double, epochs_trained int")
+
+
+def score_sequences(spark, root, cell="lstm", split_at=forecasting.SPLIT_AT, out_dir=None, **settings):
+    """Fit on sequences before ``split_at``, reload the saved model and score the later ones."""
+    out = out_dir or work_dir(spark, "sequence-scoring")
+    earlier, later = _pairs(spark, root, split_at)
+    cfg = recurrent.RNNConfig(cell=cell, **settings)
+    w, _ = recurrent.fit_recurrent(recurrent.split_pairs(earlier), cfg)
+    recurrent.save_weights(spark, w, cfg, f"{out}/{cell}")
+    w, cfg = recurrent.load_weights(spark, f"{out}/{cell}")
+    return recurrent.score(later, w, cfg)

@@ -76,3 +76,30 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     elif "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per Spark context).
+
+    Jobs that run Python on executors (pandas functions) reference library
+    code; the package is zipped into the shared work folder and added with
+    ``addPyFile``, the same way an application ships its own modules.
+    """
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED:
+        return
+    import shutil
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = work_dir(spark, "pyfiles")
+    local = target[len("file:"):] if target.startswith("file:") else target
+    if "://" in local:
+        local = tempfile.mkdtemp(prefix="fleetscope-pyfiles-")
+    archive = shutil.make_archive(os.path.join(local, "fleetscope"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir="fleetscope")
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
