@@ -26,7 +26,7 @@ from fleetscope.operators import (
     retrieval,
 )
 from fleetscope.operators.readings import current_readings, labelled_vectors, scored_readings
-from fleetscope.plans import forecasting, recurrent, training
+from fleetscope.plans import forecasting, jobs, recurrent, training
 from fleetscope.session import work_dir
 from fleetscope.sources import ingest
 from fleetscope.streaming import scoring as stream_scoring_job
@@ -499,3 +499,25 @@ def score_sequences(spark, root, cell="lstm", split_at=forecasting.SPLIT_AT, out
     recurrent.save_weights(spark, w, cfg, f"{out}/{cell}")
     w, cfg = recurrent.load_weights(spark, f"{out}/{cell}")
     return recurrent.score(later, w, cfg)
+
+
+# --------------------------------------------------------------------- jobs
+def feature_set(spark, root, name="training"):
+    return jobs.feature_set(read_table(spark, root, "feature_requests"),
+                            read_table(spark, root, "service_features"), _cur(spark, root), name)
+
+
+def training_run(spark, root, out_dir=None, tabular_params=None, sequence_settings=None):
+    """The scheduled run with the reference tree settings; recurrent models train for at most
+    5 epochs here (the library default is 50 with early stopping) so a scheduled check
+    finishes in minutes. Pass ``sequence_settings`` to change that."""
+    out = out_dir or work_dir(spark, "training-run")
+    return jobs.training_run(
+        spark, _wm(spark, root), out,
+        tabular_params=tabular_params,
+        sequence_settings=sequence_settings or {"epochs": 5},
+    )
+
+
+def late_arrivals(spark, root, late_after_seconds=3600):
+    return reports.late_arrivals(_wm(spark, root), late_after_seconds)

@@ -20,6 +20,8 @@ from fleetscope.functions.columns import day_of_week, two_pi_ratio
 from fleetscope.schemas import METRICS, READING_KEY, SERIES
 
 ROLLING_WINDOWS = (6, 24, 168)
+# Rows of one series per task for row-count windows (plus the look-back as context).
+CHUNK_ROWS = 500_000
 N_LAGS = 24
 SEQ_LENGTH = 24
 
@@ -28,6 +30,23 @@ def series_window() -> Window:
     return Window.partitionBy(*SERIES).orderBy("timestamp")
 
 
+def _row_window_select(df: DataFrame, exprs, lookback: int, chunk_rows: int | None) -> DataFrame:
+    """Apply row-window columns (built by ``exprs(window)``) per series.
+
+    With ``chunk_rows`` the series are cut into exact chunks with context
+    (see ``series_chunks``) so no task holds more than ``chunk_rows`` plus
+    ``lookback`` rows of a series; without it each series is one partition.
+    """
+    if not chunk_rows:
+        return df.select("*", *[c.alias(n) for n, c in exprs(series_window()).items()])
+    from fleetscope.operators import series_chunks
+
+    c = series_chunks.chunked(df, lookback, chunk_rows)
+    cols = exprs(series_chunks.chunk_window())
+    out = c.select("*", *[col.alias(n) for n, col in cols.items()])
+    return out.filter("_owner").drop("_chunk", "_owner", "_pos")
+
+
 def fill_missing(readings: DataFrame, cols: Sequence[str] = METRICS) -> DataFrame:
     """Fill gaps per series: carry forward, then backward, then the column mean.
 
@@ -72,8 +91,8 @@ TEMPORAL_COLUMNS = ("hour", "day_of_week", "day_of_month", "month", "is_weekend"
                     "hour_sin", "hour_cos", "dow_sin", "dow_cos", "is_peak_hour")
 
 
-def rolling_columns(cols=METRICS, windows=ROLLING_WINDOWS) -> dict[str, Column]:
-    w = series_window()
+def rolling_columns(cols=METRICS, windows=ROLLING_WINDOWS, w: Window | None = None) -> dict[str, Column]:
+    w = w or series_window()
     out = {}
     for c in cols:
         for stat, fn in (("mean", F.avg), ("std", F.stddev_samp), ("min", F.min), ("max", F.max)):
@@ -82,20 +101,21 @@ def rolling_columns(cols=METRICS, windows=ROLLING_WINDOWS) -> dict[str, Column]:
     return out
 
 
-def rolling_features(df: DataFrame, cols=METRICS, windows=ROLLING_WINDOWS) -> DataFrame:
+def rolling_features(df: DataFrame, cols=METRICS, windows=ROLLING_WINDOWS,
+                     chunk_rows: int | None = CHUNK_ROWS) -> DataFrame:
     """Mean, sample std, min and max over the last n readings of each series."""
-    return df.withColumns(rolling_columns(cols, windows))
+    return _row_window_select(df, lambda w: rolling_columns(cols, windows, w), max(windows) - 1, chunk_rows)
 
 
-def lag_columns(cols=METRICS, n_lags: int = N_LAGS) -> dict[str, Column]:
-    w = series_window()
+def lag_columns(cols=METRICS, n_lags: int = N_LAGS, w: Window | None = None) -> dict[str, Column]:
+    w = w or series_window()
     n_lags = min(n_lags, 24)
     return {f"{c}_lag_{k}": F.lag(c, k).over(w) for c in cols for k in range(1, n_lags + 1)}
 
 
-def lag_features(df: DataFrame, cols=METRICS, n_lags: int = N_LAGS) -> DataFrame:
+def lag_features(df: DataFrame, cols=METRICS, n_lags: int = N_LAGS, chunk_rows: int | None = CHUNK_ROWS) -> DataFrame:
     """Values 1..n readings earlier in the series (n capped at 24)."""
-    return df.withColumns(lag_columns(cols, n_lags))
+    return _row_window_select(df, lambda w: lag_columns(cols, n_lags, w), min(n_lags, 24), chunk_rows)
 
 
 def interaction_columns() -> dict[str, Column]:
@@ -117,7 +137,7 @@ def interaction_features(df: DataFrame) -> DataFrame:
 INTERACTION_COLUMNS = ("total_utilization", "cpu_memory_ratio", "util_variance", "cost_per_util")
 
 
-def engineer_features(readings: DataFrame) -> DataFrame:
+def engineer_features(readings: DataFrame, chunk_rows: int | None = CHUNK_ROWS) -> DataFrame:
     """Filled gaps, calendar, rolling, lag and interaction features (130 columns).
 
     Rows with any null (each series' first 24 readings, which have no full
@@ -127,21 +147,23 @@ def engineer_features(readings: DataFrame) -> DataFrame:
     base = readings.select(*READING_KEY, *METRICS, "cost", "scale_event")
     filled = fill_missing(base)
     feats = temporal_features(filled)
-    feats = feats.select("*", *[c.alias(n) for n, c in {**rolling_columns(), **lag_columns()}.items()])
+    feats = _row_window_select(
+        feats, lambda w: {**rolling_columns(w=w), **lag_columns(w=w)}, max(ROLLING_WINDOWS) - 1, chunk_rows)
     feats = interaction_features(feats)
     return feats.dropna()
 
 
 def create_sequences(readings: DataFrame, seq_length: int = SEQ_LENGTH,
-                     target_col: str = "cpu_utilization") -> DataFrame:
+                     target_col: str = "cpu_utilization", chunk_rows: int | None = CHUNK_ROWS) -> DataFrame:
     """Pairs of the previous ``seq_length`` values of a series and the current one.
 
     Only readings with a value take part; a series of n such readings yields
     ``max(0, n - seq_length)`` pairs and pairs never cross series.
     """
     df = readings.filter(F.col(target_col).isNotNull()).select(*READING_KEY, target_col)
-    w = series_window().rowsBetween(-seq_length, -1)
-    seq = df.withColumn("sequence", F.collect_list(target_col).over(w))
+    seq = _row_window_select(
+        df, lambda w: {"sequence": F.collect_list(target_col).over(w.rowsBetween(-seq_length, -1))},
+        seq_length, chunk_rows)
     return seq.filter(F.size("sequence") == seq_length).select(
         *READING_KEY, "sequence", F.col(target_col).alias("label")
     )

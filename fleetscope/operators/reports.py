@@ -415,3 +415,21 @@ def model_version_accuracy(raw: DataFrame, predictions: DataFrame) -> DataFrame:
         F.avg(F.abs(err)).alias("mae_cpu"),
         F.avg(err).alias("bias_cpu"),
     ).orderBy(F.col("date").desc(), "model_version")
+
+
+def late_arrivals(raw: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
+    """Collector lag per cluster and UTC day of reading time.
+
+    Every delivered row counts (resends included, since each one travelled).
+    A row is late when it was ingested more than ``late_after_seconds``
+    after the reading; the share of late rows and the worst delay show how
+    long streaming jobs must wait before closing an hour.
+    """
+    delay = (F.unix_micros("ingested_at") - F.unix_micros("timestamp")) / F.lit(1e6)
+    return raw.groupBy("cluster_id", utc_date().alias("date")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_if(delay > late_after_seconds).alias("late_readings"),
+        (F.count_if(delay > late_after_seconds) / F.count(F.lit(1))).alias("late_share"),
+        F.avg(delay).alias("avg_delay_seconds"),
+        F.max(delay).alias("max_delay_seconds"),
+    )

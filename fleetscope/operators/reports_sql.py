@@ -289,3 +289,15 @@ JOIN cp p
 WHERE r.cpu_utilization IS NOT NULL AND p.predicted_cpu IS NOT NULL
 GROUP BY ALL
 """
+
+LATE_ARRIVALS_SQL = """
+WITH d AS (
+  SELECT cluster_id, CAST(timezone('UTC', "timestamp") AS DATE) AS date,
+         (epoch_us(ingested_at) - epoch_us("timestamp")) / 1e6 AS delay
+  FROM workload_metrics)
+SELECT cluster_id, date, count(*) AS readings,
+       count(*) FILTER (WHERE delay > 3600) AS late_readings,
+       count(*) FILTER (WHERE delay > 3600) / count(*) AS late_share,
+       avg(delay) AS avg_delay_seconds, max(delay) AS max_delay_seconds
+FROM d GROUP BY ALL
+"""
