@@ -11,6 +11,7 @@ frame of 24 is the reading and the 23 readings before it in its series.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -47,21 +48,41 @@ def _row_window_select(df: DataFrame, exprs, lookback: int, chunk_rows: int | No
     return out.filter("_owner").drop("_chunk", "_owner", "_pos")
 
 
-def fill_missing(readings: DataFrame, cols: Sequence[str] = METRICS) -> DataFrame:
+def fill_missing(readings: DataFrame, cols: Sequence[str] = METRICS,
+                 bucket: dt.timedelta = dt.timedelta(days=1)) -> DataFrame:
     """Fill gaps per series: carry forward, then backward, then the column mean.
 
-    Forward and backward fills are running frames (linear time); the backward
-    fill runs over the reversed order instead of a current-row-to-end frame.
-    The last resort is the mean of each filled column over all rows.
+    Runs in two levels so no task holds a whole series: running fills inside
+    each (series, day) partition, plus the last and first non-null value of
+    every day carried across days on the small per-day table. The last
+    resort is the mean of each filled column over all rows.
     """
-    fwd = Window.partitionBy(*SERIES).orderBy("timestamp").rowsBetween(Window.unboundedPreceding, 0)
-    bwd = Window.partitionBy(*SERIES).orderBy(F.col("timestamp").desc()).rowsBetween(
-        Window.unboundedPreceding, 0
+    from fleetscope.operators.series_chunks import _join_small
+
+    width = int(bucket.total_seconds() * 1_000_000)
+    b = readings.withColumn("_b", F.floor(F.unix_micros("timestamp") / F.lit(width)))
+    inner = Window.partitionBy(*SERIES, "_b").orderBy("timestamp")
+    fwd = inner.rowsBetween(Window.unboundedPreceding, 0)
+    bwd = Window.partitionBy(*SERIES, "_b").orderBy(F.col("timestamp").desc()).rowsBetween(
+        Window.unboundedPreceding, 0)
+    b = b.withColumns({f"_f_{c}": F.last(c, ignorenulls=True).over(fwd) for c in cols}).withColumns(
+        {f"_r_{c}": F.last(c, ignorenulls=True).over(bwd) for c in cols})
+    ends = b.groupBy(*SERIES, "_b").agg(
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col("timestamp"))).alias(f"_last_{c}") for c in cols],
+        *[F.min_by(c, F.when(F.col(c).isNotNull(), F.col("timestamp"))).alias(f"_first_{c}") for c in cols],
     )
-    filled = readings.withColumns(
-        {c: F.coalesce(F.col(c), F.last(c, ignorenulls=True).over(fwd)) for c in cols}
-    ).withColumns(
-        {c: F.coalesce(F.col(c), F.last(c, ignorenulls=True).over(bwd)) for c in cols}
+    days = Window.partitionBy(*SERIES).orderBy("_b")
+    carry = ends.select(
+        *SERIES, "_b",
+        *[F.last(f"_last_{c}", ignorenulls=True).over(days.rowsBetween(Window.unboundedPreceding, -1))
+          .alias(f"_in_{c}") for c in cols],
+        *[F.first(f"_first_{c}", ignorenulls=True).over(days.rowsBetween(1, Window.unboundedFollowing))
+          .alias(f"_back_{c}") for c in cols],
+    )
+    j = _join_small(b, carry, [*SERIES, "_b"])
+    filled = j.select(
+        *[F.coalesce(F.col(c), F.col(f"_f_{c}"), F.col(f"_in_{c}"), F.col(f"_r_{c}"), F.col(f"_back_{c}"))
+          .alias(c) if c in cols else F.col(c) for c in readings.columns]
     )
     # Each mean is a scalar subquery: computed once, then applied as a constant.
     return filled.withColumns(
