@@ -49,11 +49,18 @@ def current_readings(
     since: Column | None = None,
     until: Column | None = None,
     keep_ingest: bool = False,
+    grain: tuple[str, Column, Sequence[str]] | None = None,
 ) -> DataFrame:
     """One row per natural key, the latest correction winning.
 
     ``since``/``until`` are optional timestamp bounds (inclusive/exclusive)
     applied before the dedupe so they are pushed into the scan.
+
+    ``grain`` = ``(name, time_expr, keys)`` lays the dedupe out for a report
+    grouped by ``(name, *keys)``: the rows are hash-partitioned on that
+    grouping (a function of the natural key, so duplicates still meet) and the
+    column ``name`` is kept, so the report's aggregate reuses the partitioning
+    instead of shuffling every value a second time.
     """
     df = raw
     if since is not None:
@@ -61,9 +68,13 @@ def current_readings(
     if until is not None:
         df = df.filter(F.col("timestamp") < until)
     df = clean_metrics(df)
-    out = latest_per_key(
-        df, READING_KEY, [F.col("ingested_at").desc(), F.col("reading_id").desc()]
-    )
+    order = [F.col("ingested_at").desc(), F.col("reading_id").desc()]
+    if grain is not None:
+        name, expr, keys = grain
+        df = df.withColumn(name, expr).repartition(F.col(name), *[F.col(k) for k in keys])
+        out = latest_per_key(df, (*READING_KEY, name), order)
+    else:
+        out = latest_per_key(df, READING_KEY, order)
     if not keep_ingest:
         out = out.drop("ingested_at")
     return out

@@ -32,9 +32,14 @@ def _quantiles(col: Column, qs: list[float], names: list[str], accuracy: int | N
     return arr, names
 
 
-def _window(raw: DataFrame, as_of, days: float | None) -> DataFrame:
+def _window(raw: DataFrame, as_of, days: float | None, grain=None) -> DataFrame:
     since = None if days is None else as_of_bound(as_of, days)
-    return current_readings(raw, since=since)
+    return current_readings(raw, since=since, grain=grain)
+
+
+def _hourly(keys=("service_id", "cluster_id")):
+    """Dedupe laid out for an hourly report over ``keys`` (see ``current_readings``)."""
+    return ("hour", hour_start(), list(keys))
 
 
 def hourly_metrics(
@@ -42,7 +47,7 @@ def hourly_metrics(
     accuracy: int | None = None,
 ) -> DataFrame:
     """Hourly cpu distribution, memory, network, cost and scale events per series."""
-    df = _window(raw, as_of, days).withColumn("hour", hour_start())
+    df = _window(raw, as_of, days, _hourly())
     cpu_q, _ = _quantiles(F.col("cpu_utilization"), [0.25, 0.5, 0.75, 0.95], [], accuracy)
     mem_q, _ = _quantiles(F.col("memory_utilization"), [0.95], [], accuracy)
     agg = df.groupBy("hour", "service_id", "cluster_id").agg(
@@ -167,9 +172,9 @@ def anomalous_hours(
     raw: DataFrame, days: float = 7, as_of=None, accuracy: int | None = None
 ) -> DataFrame:
     """Hours in which a series scaled or ran hot (max above 0.85)."""
-    df = _window(raw, as_of, days)
+    df = _window(raw, as_of, days, _hourly())
     q, _ = _quantiles(F.col("cpu_utilization"), [0.95], [], accuracy)
-    agg = df.groupBy(hour_start().alias("hour"), "service_id", "cluster_id").agg(
+    agg = df.groupBy("hour", "service_id", "cluster_id").agg(
         F.count(F.lit(1)).alias("total_observations"),
         F.count_if(F.col("scale_event") == 1).alias("scale_events"),
         F.avg(F.col("cpu_utilization")).alias("avg_cpu"),
@@ -196,10 +201,10 @@ def daily_summary(
     raw: DataFrame, days: float = 30, as_of=None, accuracy: int | None = None
 ) -> DataFrame:
     """Daily per-service roll-up of records, clusters, usage and cost."""
-    df = _window(raw, as_of, days)
+    df = _window(raw, as_of, days, ("date", utc_date(), ["service_id"]))
     cq, _ = _quantiles(F.col("cpu_utilization"), [0.95], [], accuracy)
     mq, _ = _quantiles(F.col("memory_utilization"), [0.95], [], accuracy)
-    agg = df.groupBy(utc_date().alias("date"), "service_id").agg(
+    agg = df.groupBy("date", "service_id").agg(
         F.count(F.lit(1)).alias("total_records"),
         F.count_distinct("cluster_id").alias("unique_clusters"),
         F.avg(F.col("cpu_utilization")).alias("avg_cpu"),
@@ -303,10 +308,10 @@ def hourly_aggregates(
         df = df.filter(F.col("service_id") == F.lit(service_id))
     if cluster_id is not None:
         df = df.filter(F.col("cluster_id") == F.lit(cluster_id))
-    df = current_readings(df)
+    df = current_readings(df, grain=_hourly())
     cq, _ = _quantiles(F.col("cpu_utilization"), [0.95], [], accuracy)
     mq, _ = _quantiles(F.col("memory_utilization"), [0.95], [], accuracy)
-    agg = df.groupBy(hour_start().alias("hour"), "service_id", "cluster_id").agg(
+    agg = df.groupBy("hour", "service_id", "cluster_id").agg(
         F.avg(F.col("cpu_utilization")).alias("avg_cpu"),
         F.max(F.col("cpu_utilization")).alias("max_cpu"),
         cq.alias("_cq"),
@@ -392,8 +397,8 @@ def scaling_hours(raw: DataFrame, days: float = 7, as_of=None) -> DataFrame:
     ``scale_events`` counts every reading of the group (a historical label
     kept for compatibility); ``scaling_instances`` counts the scaling ones.
     """
-    df = _window(raw, as_of, days)
-    agg = df.groupBy(hour_start().alias("hour"), "service_id").agg(
+    df = _window(raw, as_of, days, _hourly(["service_id"]))
+    agg = df.groupBy("hour", "service_id").agg(
         F.count(F.lit(1)).alias("scale_events"),
         F.avg(F.col("cpu_utilization")).alias("avg_cpu"),
         F.max(F.col("cpu_utilization")).alias("max_cpu"),
