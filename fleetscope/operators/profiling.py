@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetscope.functions.columns import day_of_week, nan_to_null, round_half
+from fleetscope.functions.ordered import exact_quantiles
 from fleetscope.operators.readings import clean_metrics
 from fleetscope.schemas import MEASURES
 
@@ -39,13 +40,21 @@ def describe_metrics(raw: DataFrame) -> DataFrame:
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
-        F.percentile("value", [0.25, 0.5, 0.75]).alias("_q"),
         F.max("value").alias("max"),
     )
-    return agg.select(
-        F.col("measure").alias("column"), "count", "mean", "std", "min",
-        F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"),
-        "max",
+    q = _quartiles(long, ["measure"])
+    return agg.join(q, "measure").select(
+        F.col("measure").alias("column"), "count", "mean", "std", "min", "p25", "p50", "p75", "max",
+    )
+
+
+def _quartiles(long: DataFrame, groups: list[str]) -> DataFrame:
+    """Exact quartiles per group from distributed running counts (no one-task merge)."""
+    q = exact_quantiles(long, "value", [0.25, 0.5, 0.75], groups)
+    return q.groupBy(*groups).agg(
+        F.max(F.when(F.col("q") == 0.25, F.col("value"))).alias("p25"),
+        F.max(F.when(F.col("q") == 0.5, F.col("value"))).alias("p50"),
+        F.max(F.when(F.col("q") == 0.75, F.col("value"))).alias("p75"),
     )
 
 
@@ -120,11 +129,8 @@ def box_stats(raw: DataFrame) -> DataFrame:
         ).alias("group"),
     )
     long = _long(df, MEASURES, ["group"])
-    q = long.groupBy("measure", "group").agg(
-        F.percentile("value", [0.25, 0.5, 0.75]).alias("_q")
-    ).select(
-        "measure", "group",
-        F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"),
+    q = _quartiles(long, ["measure", "group"]).select(
+        "measure", "group", F.col("p25").alias("q1"), F.col("p50").alias("median"), F.col("p75").alias("q3"),
     ).withColumn("iqr", F.col("q3") - F.col("q1"))
     fences = q.withColumn("_lo", F.col("q1") - 1.5 * F.col("iqr")).withColumn(
         "_hi", F.col("q3") + 1.5 * F.col("iqr")
