@@ -508,7 +508,7 @@ def feature_set(spark, root, name="training"):
 
 
 def training_run(spark, root, out_dir=None, tabular_params=None, sequence_settings=None):
-    """The scheduled run with the reference tree settings; recurrent models train for at most
+    """The scheduled run with the default tree settings; recurrent models train for at most
     5 epochs here (the library default is 50 with early stopping) so a scheduled check
     finishes in minutes. Pass ``sequence_settings`` to change that."""
     out = out_dir or work_dir(spark, "training-run")
