@@ -8,3 +8,5 @@ from fleetscope.functions.columns import (
     round_half,
     utc_date,
 )
+
+__all__ = ["as_of_bound", "day_of_week", "hour_start", "nan_to_null", "round_half", "utc_date"]

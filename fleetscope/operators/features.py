@@ -37,7 +37,13 @@ def _row_window_select(df: DataFrame, exprs, lookback: int, chunk_rows: int | No
     With ``chunk_rows`` the series are cut into exact chunks with context
     (see ``series_chunks``) so no task holds more than ``chunk_rows`` plus
     ``lookback`` rows of a series; without it each series is one partition.
+    Chunking is skipped when a size check (one aggregate) finds no series
+    longer than ``chunk_rows``.
     """
+    if chunk_rows:
+        biggest = df.groupBy(*SERIES).count().agg(F.max("count")).first()[0]
+        if biggest is None or biggest <= chunk_rows:
+            chunk_rows = None
     if not chunk_rows:
         return df.select("*", *[c.alias(n) for n, c in exprs(series_window()).items()])
     from fleetscope.operators import series_chunks

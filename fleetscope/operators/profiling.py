@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetscope.functions.columns import day_of_week, nan_to_null, round_half
+from fleetscope.functions.columns import day_of_week, round_half
 from fleetscope.functions.ordered import exact_quantiles
 from fleetscope.operators.readings import clean_metrics
 from fleetscope.schemas import MEASURES

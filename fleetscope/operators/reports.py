@@ -23,13 +23,11 @@ from fleetscope.operators.readings import current_predictions, current_readings,
 
 
 
-def _quantiles(col: Column, qs: list[float], names: list[str], accuracy: int | None = None):
-    """Exact interpolated percentiles, or approximate ones when ``accuracy`` is set."""
+def _quantiles(col: Column, qs: list[float], accuracy: int | None = None) -> Column:
+    """Exact interpolated percentiles as one array, or approximate ones when ``accuracy`` is set."""
     if accuracy:
-        arr = F.percentile_approx(col, qs, accuracy)
-    else:
-        arr = F.percentile(col, qs)
-    return arr, names
+        return F.percentile_approx(col, qs, accuracy)
+    return F.percentile(col, qs)
 
 
 def _window(raw: DataFrame, as_of, days: float | None, grain=None) -> DataFrame:
@@ -48,8 +46,8 @@ def hourly_metrics(
 ) -> DataFrame:
     """Hourly cpu distribution, memory, network, cost and scale events per series."""
     df = _window(raw, as_of, days, _hourly())
-    cpu_q, _ = _quantiles(F.col("cpu_utilization"), [0.25, 0.5, 0.75, 0.95], [], accuracy)
-    mem_q, _ = _quantiles(F.col("memory_utilization"), [0.95], [], accuracy)
+    cpu_q = _quantiles(F.col("cpu_utilization"), [0.25, 0.5, 0.75, 0.95], accuracy)
+    mem_q = _quantiles(F.col("memory_utilization"), [0.95], accuracy)
     agg = df.groupBy("hour", "service_id", "cluster_id").agg(
         F.count(F.lit(1)).alias("record_count"),
         F.avg(F.col("cpu_utilization")).alias("avg_cpu"),
@@ -127,7 +125,7 @@ def prediction_vs_actual(
 
 
 def _savings_stats(df: DataFrame, min_avg_cpu: float, accuracy: int | None) -> DataFrame:
-    q, _ = _quantiles(F.col("cpu_utilization"), [0.95, 0.05], [], accuracy)
+    q = _quantiles(F.col("cpu_utilization"), [0.95, 0.05], accuracy)
     agg = df.groupBy("service_id", "cluster_id").agg(
         F.avg(F.col("cpu_utilization")).alias("avg_cpu"),
         q.alias("_q"),
@@ -173,7 +171,7 @@ def anomalous_hours(
 ) -> DataFrame:
     """Hours in which a series scaled or ran hot (max above 0.85)."""
     df = _window(raw, as_of, days, _hourly())
-    q, _ = _quantiles(F.col("cpu_utilization"), [0.95], [], accuracy)
+    q = _quantiles(F.col("cpu_utilization"), [0.95], accuracy)
     agg = df.groupBy("hour", "service_id", "cluster_id").agg(
         F.count(F.lit(1)).alias("total_observations"),
         F.count_if(F.col("scale_event") == 1).alias("scale_events"),
@@ -202,8 +200,8 @@ def daily_summary(
 ) -> DataFrame:
     """Daily per-service roll-up of records, clusters, usage and cost."""
     df = _window(raw, as_of, days, ("date", utc_date(), ["service_id"]))
-    cq, _ = _quantiles(F.col("cpu_utilization"), [0.95], [], accuracy)
-    mq, _ = _quantiles(F.col("memory_utilization"), [0.95], [], accuracy)
+    cq = _quantiles(F.col("cpu_utilization"), [0.95], accuracy)
+    mq = _quantiles(F.col("memory_utilization"), [0.95], accuracy)
     agg = df.groupBy("date", "service_id").agg(
         F.count(F.lit(1)).alias("total_records"),
         F.count_distinct("cluster_id").alias("unique_clusters"),
@@ -309,8 +307,8 @@ def hourly_aggregates(
     if cluster_id is not None:
         df = df.filter(F.col("cluster_id") == F.lit(cluster_id))
     df = current_readings(df, grain=_hourly())
-    cq, _ = _quantiles(F.col("cpu_utilization"), [0.95], [], accuracy)
-    mq, _ = _quantiles(F.col("memory_utilization"), [0.95], [], accuracy)
+    cq = _quantiles(F.col("cpu_utilization"), [0.95], accuracy)
+    mq = _quantiles(F.col("memory_utilization"), [0.95], accuracy)
     agg = df.groupBy("hour", "service_id", "cluster_id").agg(
         F.avg(F.col("cpu_utilization")).alias("avg_cpu"),
         F.max(F.col("cpu_utilization")).alias("max_cpu"),

@@ -142,3 +142,14 @@ def test_feature_table_has_130_columns(spark):
     # Only series longer than the 24-reading warm-up keep rows; no nulls remain.
     assert out.count() <= sum(max(0, n - 24) for n in pdf.groupby("service_id").size())
     assert pd.isna(out.toPandas()).sum().sum() == 0
+
+
+def test_chunked_row_windows_equal_whole_series(spark):
+    """Tiny chunks force many chunk boundaries; results must not change."""
+    df = features.fill_missing(_series(spark))
+    for fn in (lambda c: features.rolling_features(df, windows=(6, 24), chunk_rows=c),
+               lambda c: features.lag_features(df, n_lags=5, chunk_rows=c),
+               lambda c: features.create_sequences(df, chunk_rows=c)):
+        whole, chunked = fn(None), fn(30)
+        assert whole.count() == chunked.count()
+        assert whole.exceptAll(chunked).count() == 0

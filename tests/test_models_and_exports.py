@@ -94,3 +94,17 @@ def test_random_forest_beats_repeating_last_value(spark, scratch):
     r = metrics.first()
     assert r["mae"] <= 0.9 * r["baseline_mae"]
     assert os.path.isdir(f"{scratch}/rf/pipeline")
+
+
+def test_stream_scoring_forecasts_later_readings(spark, scratch):
+    root = data_dir("sf0.001")
+    out = catalog.stream_scoring(spark, root, out_dir=scratch)
+    cut = catalog.forecasting.SPLIT_AT
+    assert out.filter(F.col("timestamp") < F.lit(cut)).count() == 0
+    assert out.filter((F.col("predicted_cpu") < 0) | (F.col("predicted_cpu") > 1)).count() == 0
+    accepted, _ = ingest.split_readings(read_table(spark, root, "workload_metrics"))
+    later = accepted.filter(F.col("timestamp") >= F.lit(cut)).select(
+        "timestamp", "service_id", "cluster_id").distinct()
+    assert out.count() == later.count()
+    advice = spark.read.parquet(f"{scratch}/advice")
+    assert set(r["action"] for r in advice.collect()) <= {"SCALE UP", "SCALE DOWN"}
