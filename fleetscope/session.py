@@ -103,3 +103,10 @@ def ship_package(spark: SparkSession) -> None:
                                   root_dir=os.path.dirname(pkg_dir), base_dir="fleetscope")
     sc.addPyFile(archive)
     _SHIPPED.add(key)
+
+
+def prepare(spark: SparkSession) -> None:
+    """Settings every job relies on: UTC session time and a checkpoint folder."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    ensure_checkpoint_dir(spark)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetscope import schemas
+from fleetscope.session import prepare
 
 
 def table_path(root: str, name: str) -> str:
@@ -12,7 +13,12 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one stored table under ``root`` with its declared schema."""
+    """Read one stored table under ``root`` with its declared schema.
+
+    Also makes sure the session runs in UTC and has a checkpoint folder,
+    which the jobs reading these tables rely on.
+    """
+    prepare(spark)
     schema = schemas.TABLES.get(name)
     reader = spark.read
     if schema is not None:
