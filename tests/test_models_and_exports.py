@@ -108,3 +108,21 @@ def test_stream_scoring_forecasts_later_readings(spark, scratch):
     assert out.count() == later.count()
     advice = spark.read.parquet(f"{scratch}/advice")
     assert set(r["action"] for r in advice.collect()) <= {"SCALE UP", "SCALE DOWN"}
+
+
+def test_csv_round_trip_and_parameterised_sql(spark, scratch):
+    from fleetscope.sources import io
+
+    root = data_dir("sf0.001")
+    raw = read_table(spark, root, "workload_metrics")
+    io.write_csv(raw, f"{scratch}/wm_csv")
+    back = io.read_csv(spark, f"{scratch}/wm_csv", "workload_metrics")
+    # NaN survives as NaN, nulls as nulls, timestamps to the microsecond.
+    assert back.exceptAll(raw).count() == 0 and raw.exceptAll(back).count() == 0
+    n = io.write_table(raw, f"{scratch}/wm_table", "replace", partition_by_month=True)
+    assert n == raw.count()
+    with pytest.raises(Exception):
+        io.write_table(raw, f"{scratch}/wm_table", "fail")
+    q = io.run_sql(spark, root, "SELECT count(*) AS n FROM workload_metrics WHERE service_id = :sid",
+                   {"sid": "service-00001"})
+    assert q.first()["n"] == raw.filter(F.col("service_id") == "service-00001").count()
