@@ -55,16 +55,25 @@ def _row_window_select(df: DataFrame, exprs, lookback: int, chunk_rows: int | No
 
 
 def fill_missing(readings: DataFrame, cols: Sequence[str] = METRICS,
-                 bucket: dt.timedelta = dt.timedelta(days=1)) -> DataFrame:
+                 bucket: dt.timedelta = dt.timedelta(hours=1),
+                 chunk_rows: int | None = CHUNK_ROWS) -> DataFrame:
     """Fill gaps per series: carry forward, then backward, then the column mean.
 
     Runs in two levels so no task holds a whole series: running fills inside
-    each (series, day) partition, plus the last and first non-null value of
-    every day carried across days on the small per-day table. The last
-    resort is the mean of each filled column over all rows.
+    each (series, hour) partition, plus the last and first non-null value of
+    every hour carried across hours on the small per-hour table. Without
+    ``chunk_rows``, or when a size check finds no series longer than it, the
+    fills run with one partition per series. The last resort is the mean of each filled column over
+    all rows.
     """
     from fleetscope.operators.series_chunks import _join_small
 
+    if not chunk_rows:
+        return _fill_whole_series(readings, cols)
+    biggest = readings.groupBy(*SERIES).count().agg(F.max("count")).first()[0]
+    if biggest is None or biggest <= chunk_rows:
+        return _fill_whole_series(readings, cols)
+
     width = int(bucket.total_seconds() * 1_000_000)
     b = readings.withColumn("_b", F.floor(F.unix_micros("timestamp") / F.lit(width)))
     inner = Window.partitionBy(*SERIES, "_b").orderBy("timestamp")
@@ -96,6 +105,17 @@ def fill_missing(readings: DataFrame, cols: Sequence[str] = METRICS,
     )
 
 
+def _fill_whole_series(readings: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """The same fills with one partition per series (for series of bounded length)."""
+    fwd = series_window().rowsBetween(Window.unboundedPreceding, 0)
+    bwd = Window.partitionBy(*SERIES).orderBy(F.col("timestamp").desc()).rowsBetween(
+        Window.unboundedPreceding, 0)
+    filled = readings.withColumns(
+        {c: F.coalesce(F.col(c), F.last(c, ignorenulls=True).over(fwd)) for c in cols}
+    ).withColumns({c: F.coalesce(F.col(c), F.last(c, ignorenulls=True).over(bwd)) for c in cols})
+    return filled.withColumns({c: F.coalesce(F.col(c), filled.agg(F.avg(c)).scalar()) for c in cols})
+
+
 def temporal_features(df: DataFrame) -> DataFrame:
     """Ten calendar columns: hour, weekday, day, month, flags and cyclic encodings."""
     hour = F.hour("timestamp")

@@ -37,7 +37,7 @@ def _join_small(big: DataFrame, small: DataFrame, on: list[str]) -> DataFrame:
     return big.join(small, cond).drop(*[f"_k_{c}" for c in on])
 
 
-def with_positions(df: DataFrame, bucket: dt.timedelta = dt.timedelta(days=1)) -> DataFrame:
+def with_positions(df: DataFrame, bucket: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
     """Add ``_pos``: the 0-based position of each reading in its series by timestamp."""
     width = int(bucket.total_seconds() * 1_000_000)
     b = df.withColumn("_bucket", F.floor(F.unix_micros("timestamp") / F.lit(width)))
@@ -51,7 +51,7 @@ def with_positions(df: DataFrame, bucket: dt.timedelta = dt.timedelta(days=1)) -
 
 
 def chunked(df: DataFrame, lookback: int, chunk_rows: int = 200_000,
-            bucket: dt.timedelta = dt.timedelta(days=1)) -> DataFrame:
+            bucket: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
     """Rows with ``_chunk`` and ``_owner``; context rows are copies from the previous chunk."""
     if lookback >= chunk_rows:
         raise ValueError("chunk_rows must exceed the look-back")

@@ -153,3 +153,14 @@ def test_chunked_row_windows_equal_whole_series(spark):
         whole, chunked = fn(None), fn(30)
         assert whole.count() == chunked.count()
         assert whole.exceptAll(chunked).count() == 0
+
+
+def test_fill_in_hour_buckets_equals_whole_series(spark):
+    df = _series(spark)
+    cols = ["service_id", "timestamp"]
+    whole = features.fill_missing(df, chunk_rows=None).toPandas().sort_values(cols).reset_index(drop=True)
+    # chunk_rows=1 forces the per-hour two-level fill.
+    split = features.fill_missing(df, chunk_rows=1).toPandas().sort_values(cols).reset_index(drop=True)
+    for c in ("cpu_utilization", "memory_utilization", "network_utilization"):
+        # The all-null fallback mean may differ in the last bit with the summation order.
+        assert split[c].to_numpy() == pytest.approx(whole[c].to_numpy(), rel=1e-12)
