@@ -131,3 +131,12 @@ def test_batch_forecast_beats_repeating_last_value(spark, scratch):
 def test_weighted_classifier_quality(spark, scratch, use_smote):
     r = catalog.fit_imbalanced(spark, data_dir("sf0.01"), use_smote=use_smote, out_dir=scratch).first()
     assert r["balanced_accuracy"] >= 0.8
+
+
+def test_cluster_stream_rerun_without_new_files_changes_nothing(spark, scratch):
+    src = f"{data_dir('sf0.001')}/workload_metrics.parquet"
+    first = telemetry.stream_cluster_features(spark, src, f"{scratch}/cf", f"{scratch}/ck")
+    before = sorted(first.collect(), key=lambda r: (str(r["cluster_id"]), r["feature_timestamp"]))
+    again = telemetry.stream_cluster_features(spark, src, f"{scratch}/cf", f"{scratch}/ck")
+    after = sorted(again.collect(), key=lambda r: (str(r["cluster_id"]), r["feature_timestamp"]))
+    assert after == before
