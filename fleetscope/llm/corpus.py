@@ -48,5 +48,5 @@ def side_packed(docs: DataFrame, *used: str) -> DataFrame:
 
 def side_unpacked(df: DataFrame, columns: list[str], *results: str) -> DataFrame:
     """The input's ``columns`` again, then the ``results``, which replace columns of the same names."""
-    own = [F.col(c) if c in df.columns else F.col(f"others.`{c}`").alias(c) for c in columns if c not in results]
+    own = [F.col(c) if c in df.columns and c != "others" else F.col(f"others.`{c}`").alias(c) for c in columns if c not in results]
     return df.select(*own, *results)
