@@ -95,9 +95,11 @@ def density(text: str, automaton: ahocorasick.Automaton) -> float:
         start = end - size + 1
         ends = is_stem or end + 1 == len(text) or not text[end + 1].isalnum()
         if ends and (start == 0 or not text[start - 1].isalnum()):
+            if covered and covered[-1][0] <= start and end <= covered[-1][1]:
+                continue
             while covered and covered[-1][0] >= start:
-                total -= covered.pop()[1]
-            covered.append((start, weight))
+                total -= covered.pop()[2]
+            covered.append((start, end, weight))
             total += weight
     return log1p(max(0.0, 1000 * total / words))
 
