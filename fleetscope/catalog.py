@@ -27,12 +27,12 @@ from fleetscope.operators import (
 )
 from fleetscope.operators.readings import current_readings, labelled_vectors, scored_readings
 from fleetscope.plans import forecasting, jobs, recurrent, training
-from fleetscope.session import work_dir
+from fleetscope.session import prepare, work_dir
 from fleetscope.sources import ingest
 from fleetscope.streaming import scoring as stream_scoring_job
 from fleetscope.streaming import telemetry as stream_telemetry
 from fleetscope.schemas import METRICS, READING_KEY
-from fleetscope.sources.tables import read_table
+from fleetscope.sources.tables import read_table, table_path
 
 
 def _wm(spark: SparkSession, root: str) -> DataFrame:
@@ -185,8 +185,12 @@ def create_sequences(spark, root, **kw):
     return features.create_sequences(_cur(spark, root), **kw)
 
 
-def build_feature_table(spark, root):
-    return features.engineer_features(_cur(spark, root))
+def build_feature_table(spark, root, out_dir=None):
+    """Write the feature table and return it read back."""
+    path = f"{out_dir or work_dir(spark, 'feature-table')}/features.parquet"
+    table = features.engineer_features(_cur(spark, root))
+    table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
 
 
 def feature_matrix(spark, root, target_col="cpu_utilization", groups=None):
@@ -356,7 +360,9 @@ def scaling_recommendations(spark, root, by=("service_id",)):
 
 # ---------------------------------------------------------------- loading
 def validate_telemetry(spark, root):
-    return ingest.validate_telemetry(_wm(spark, root))
+    """Judge the table by the columns that its files have, not by the declared ones."""
+    prepare(spark)
+    return ingest.validate_telemetry(spark.read.parquet(table_path(root, "workload_metrics")))
 
 
 def enforce_constraints(spark, root):

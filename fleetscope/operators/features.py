@@ -37,13 +37,7 @@ def _row_window_select(df: DataFrame, exprs, lookback: int, chunk_rows: int | No
     With ``chunk_rows`` the series are cut into exact chunks with context
     (see ``series_chunks``) so no task holds more than ``chunk_rows`` plus
     ``lookback`` rows of a series; without it each series is one partition.
-    Chunking is skipped when a size check (one aggregate) finds no series
-    longer than ``chunk_rows``.
     """
-    if chunk_rows:
-        biggest = df.groupBy(*SERIES).count().agg(F.max("count")).first()[0]
-        if biggest is None or biggest <= chunk_rows:
-            chunk_rows = None
     if not chunk_rows:
         return df.select("*", *[c.alias(n) for n, c in exprs(series_window()).items()])
     from fleetscope.operators import series_chunks
@@ -62,17 +56,13 @@ def fill_missing(readings: DataFrame, cols: Sequence[str] = METRICS,
     Runs in two levels so no task holds a whole series: running fills inside
     each (series, hour) partition, plus the last and first non-null value of
     every hour carried across hours on the small per-hour table. Without
-    ``chunk_rows``, or when a size check finds no series longer than it, the
-    fills run with one partition per series. The last resort is the mean of each filled column over
-    all rows.
+    ``chunk_rows`` the fills run with one partition per series. The last resort
+    is the mean of each filled column over all rows.
     """
     from fleetscope.operators.series_chunks import _join_small
 
     if not chunk_rows:
         return _fill_whole_series(readings, cols)
-    biggest = readings.groupBy(*SERIES).count().agg(F.max("count")).first()[0]
-    if biggest is None or biggest <= chunk_rows:
-        return _fill_whole_series(readings, cols)
 
     width = int(bucket.total_seconds() * 1_000_000)
     b = readings.withColumn("_b", F.floor(F.unix_micros("timestamp") / F.lit(width)))
@@ -156,13 +146,12 @@ def rolling_features(df: DataFrame, cols=METRICS, windows=ROLLING_WINDOWS,
 
 def lag_columns(cols=METRICS, n_lags: int = N_LAGS, w: Window | None = None) -> dict[str, Column]:
     w = w or series_window()
-    n_lags = min(n_lags, 24)
     return {f"{c}_lag_{k}": F.lag(c, k).over(w) for c in cols for k in range(1, n_lags + 1)}
 
 
 def lag_features(df: DataFrame, cols=METRICS, n_lags: int = N_LAGS, chunk_rows: int | None = CHUNK_ROWS) -> DataFrame:
-    """Values 1..n readings earlier in the series (n capped at 24)."""
-    return _row_window_select(df, lambda w: lag_columns(cols, n_lags, w), min(n_lags, 24), chunk_rows)
+    """Values 1..n readings earlier in the series."""
+    return _row_window_select(df, lambda w: lag_columns(cols, n_lags, w), n_lags, chunk_rows)
 
 
 def interaction_columns() -> dict[str, Column]:
@@ -187,17 +176,18 @@ INTERACTION_COLUMNS = ("total_utilization", "cpu_memory_ratio", "util_variance",
 def engineer_features(readings: DataFrame, chunk_rows: int | None = CHUNK_ROWS) -> DataFrame:
     """Filled gaps, calendar, rolling, lag and interaction features (130 columns).
 
-    Rows with any null (each series' first 24 readings, which have no full
-    set of lags) are dropped. Window columns are added in one projection so
+    Each series' first 24 readings, which have no full set of lags, are
+    dropped; a missing ``scale_event`` means that nothing scaled. Window columns are added in one projection so
     they share one shuffle and sort.
     """
-    base = readings.select(*READING_KEY, *METRICS, "cost", "scale_event")
+    scaled = F.coalesce("scale_event", F.lit(0)).alias("scale_event")
+    base = readings.select(*READING_KEY, *METRICS, "cost", scaled)
     filled = fill_missing(base)
     feats = temporal_features(filled)
     feats = _row_window_select(
         feats, lambda w: {**rolling_columns(w=w), **lag_columns(w=w)}, max(ROLLING_WINDOWS) - 1, chunk_rows)
     feats = interaction_features(feats)
-    return feats.dropna()
+    return feats.dropna(subset=[f"{c}_lag_{N_LAGS}" for c in METRICS])
 
 
 def create_sequences(readings: DataFrame, seq_length: int = SEQ_LENGTH,

@@ -25,14 +25,10 @@ from pyspark.sql import functions as F
 
 from fleetscope.schemas import SERIES
 
-BROADCAST_ROWS = 2_000_000
-
 
 def _join_small(big: DataFrame, small: DataFrame, on: list[str]) -> DataFrame:
-    """Join a per-(series, bucket) table: broadcast it when its row count is small."""
-    n = small.count()
+    """Join a per-(series, bucket) table on keys that may be null; Spark picks the join by its size."""
     small = small.withColumnsRenamed({c: f"_k_{c}" for c in on})
-    small = small if n > BROADCAST_ROWS else F.broadcast(small)
     cond = [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in on]
     return big.join(small, cond).drop(*[f"_k_{c}" for c in on])
 

@@ -9,6 +9,7 @@ tables.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -55,12 +56,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's shared checkpoint folder.
 
     On a cluster the folder comes from ``spark.checkpoint.dir``; it is only set
-    here when nothing configured it, as in local runs and tests.
+    here when nothing configured it, as in local runs and tests. Elsewhere a
+    folder on the driver's machine would be out of reach of the executors.
     """
     current = spark.conf.get(CHECKPOINT_CONF, None)
     if not current:
         current = spark.sparkContext.getCheckpointDir()
     if not current:
+        master = spark.sparkContext.master
+        if not re.match(r"local(\[|$)", master):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that all machines of {master} share")
         current = tempfile.mkdtemp(prefix="fleetscope-ckpt-")
         spark.sparkContext.setCheckpointDir(current)
         spark.conf.set(CHECKPOINT_CONF, current)
@@ -78,6 +83,15 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether a stored table has files or partitions yet; errors of the file system are raised."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if not files.exists(folder):
+        return False
+    return any(not f.getPath().getName().startswith(("_", ".")) for f in files.listStatus(folder))
+
+
 _SHIPPED: set[int] = set()
 
 

@@ -139,9 +139,10 @@ def test_feature_table_has_130_columns(spark):
     out = features.engineer_features(df)
     assert len(out.columns) == 130
     pdf = df.toPandas()
-    # Only series longer than the 24-reading warm-up keep rows; no nulls remain.
-    assert out.count() <= sum(max(0, n - 24) for n in pdf.groupby("service_id").size())
-    assert pd.isna(out.toPandas()).sum().sum() == 0
+    # Every reading past the 24-reading warm-up of its series stays; no nulls remain.
+    series = pdf.groupby(["service_id", "cluster_id"], dropna=False).size()
+    assert out.count() == sum(max(0, n - 24) for n in series)
+    assert pd.isna(out.drop("cluster_id").toPandas()).sum().sum() == 0
 
 
 def test_chunked_row_windows_equal_whole_series(spark):

@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from fleetscope import schemas
 from fleetscope import catalog
 from fleetscope.operators import evaluation, monitoring
 from fleetscope.operators.readings import current_readings
@@ -140,3 +141,18 @@ def test_cluster_stream_rerun_without_new_files_changes_nothing(spark, scratch):
     again = telemetry.stream_cluster_features(spark, src, f"{scratch}/cf", f"{scratch}/ck")
     after = sorted(again.collect(), key=lambda r: (str(r["cluster_id"]), r["feature_timestamp"]))
     assert after == before
+
+
+def test_gate_fails_without_a_required_column(spark, scratch):
+    spark.range(3).selectExpr("timestamp_seconds(id) AS timestamp", "'a' AS service_id").write.parquet(
+        f"{scratch}/workload_metrics.parquet")
+    rules = {r.rule: r for r in catalog.validate_telemetry(spark, scratch).collect()}
+    assert not rules["required_columns"].passed and rules["required_columns"].observed == 2
+    assert not rules["overall"].passed
+
+
+def test_no_alerts_give_an_empty_table(spark, scratch):
+    quiet = spark.read.schema(schemas.WORKLOAD_METRICS).parquet(f"{data_dir('sf0.001')}/workload_metrics.parquet")
+    quiet.where("cpu_utilization < 0.5").write.parquet(f"{scratch}/landing")
+    alerts = telemetry.stream_resource_alerts(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/state")
+    assert alerts.count() == 0 and alerts.columns[0] == "type"
