@@ -365,8 +365,10 @@ def validate_telemetry(spark, root):
     return ingest.validate_telemetry(spark.read.parquet(table_path(root, "workload_metrics")))
 
 
-def enforce_constraints(spark, root):
-    return ingest.enforce_constraints(read_table(spark, root, "recommendations"))
+def enforce_constraints(spark, root, out_dir=None):
+    out = out_dir or work_dir(spark, "checked-recommendations")
+    return ingest.store_recommendations(
+        read_table(spark, root, "recommendations"), f"{out}/recommendations", f"{out}/quarantine")
 
 
 def ingest_telemetry(spark, root, out_dir=None):
@@ -374,7 +376,10 @@ def ingest_telemetry(spark, root, out_dir=None):
     return ingest.store_telemetry(_wm(spark, root), f"{out}/workload_metrics", f"{out}/quarantine")
 
 
-def upsert_readings(spark, root):
+def upsert_readings(spark, root, out_dir=None):
+    """Merge all pending ingest days into the stored table; report the rows that did not stay."""
+    out = out_dir or work_dir(spark, "upsert")
+    ingest.merge_batches(_wm(spark, root), f"{out}/workload_metrics")
     return ingest.upsert_report(_wm(spark, root))
 
 
@@ -394,8 +399,10 @@ def export_metric_history(spark, root, out_dir=None):
 def write_recommendations(spark, root, out_dir=None):
     advice = dashboard.daily_advice(_scored(spark, root))
     out = out_dir or work_dir(spark, "recommendations")
+    # A new id for each appended row; the sign bit is cleared.
+    row_id = F.xxhash64("service_id", "day", F.current_timestamp()).bitwiseAND(F.lit((1 << 63) - 1))
     stored = advice.select(
-        F.col("day").cast("timestamp").alias("timestamp"), "service_id",
+        row_id.alias("id"), F.col("day").cast("timestamp").alias("timestamp"), "service_id",
         F.lit("all").alias("cluster_id"), "action_type", "priority", "estimated_cost_savings",
         F.lit(None).cast("double").alias("estimated_improvement"), F.lit(False).alias("executed"),
         F.lit(None).cast("timestamp").alias("execution_timestamp"),
@@ -463,12 +470,9 @@ def stream_scoring(spark, root, split_at=forecasting.SPLIT_AT, out_dir=None):
     """Fit on readings before ``split_at``, seed the history with them, then stream the rest."""
     out = out_dir or work_dir(spark, "stream-scoring")
     wm = _wm(spark, root)
-    forecasting.fit_tree_forecaster(current_readings(wm), "boosted_trees", f"{out}/model", split_at,
-                                    {"maxIter": 40, "maxDepth": 6})
-    cut = functions_columns.instant(split_at)
-    earlier, _ = ingest.ingest_telemetry(wm.filter(F.col("timestamp") < cut))
-    ingest.write_partitioned(earlier.join(wm.select("reading_id", "ingested_at").dropDuplicates(["reading_id"]),
-                                          "reading_id"), f"{out}/history")
+    forecasting.fit_tree_forecaster(current_readings(wm), "boosted_trees", f"{out}/model", split_at)
+    earlier, _ = ingest.split_readings(wm.filter(F.col("timestamp") < functions_columns.instant(split_at)))
+    ingest.merge_into(earlier, f"{out}/history", F.lit("earlier"))
     return stream_scoring_job.stream_scoring(
         spark, _stream_source(root), f"{out}/model", f"{out}/history", out, f"{out}/_checkpoint",
         since=functions_columns.to_utc(split_at))

@@ -62,6 +62,30 @@ def test_merge_batches_resume_equals_ingest(spark, scratch):
     assert ingest.merge_batches(raw, table) == []  # nothing left to merge
 
 
+def test_interrupted_merge_is_made_good_by_the_next_run(spark, scratch):
+    raw = read_table(spark, data_dir("sf0.001"), "workload_metrics")
+    table = f"{scratch}/readings"
+    ingest.merge_batches(raw, table, stop_after=5)
+    day = raw.agg(F.max(F.date_format("ingested_at", "yyyy-MM-dd"))).first()[0]
+    # A merge that stopped: half of a day's rows are stored and the day is not recorded.
+    accepted, _ = ingest.split_readings(raw.where(f"date_format(ingested_at, 'yyyy-MM-dd') = '{day}' AND reading_id % 2 = 0"))
+    ingest.merge_into(accepted, table, F.lit(day))
+    assert day in ingest.merge_batches(raw, table)
+    stored = ingest.read_stored_readings(spark, table)
+    want, _ = ingest.ingest_telemetry(raw)
+    assert stored.exceptAll(want).count() == 0 and want.exceptAll(stored).count() == 0
+
+
+def test_valid_advice_is_stored_and_the_rest_quarantined(spark, scratch):
+    root = data_dir("sf0.01")
+    report = catalog.enforce_constraints(spark, root, out_dir=scratch)
+    stored, held = (spark.read.parquet(f"{scratch}/{t}") for t in ("recommendations", "quarantine"))
+    valid = report.where("size(violations) = 0")
+    assert sorted(map(str, valid.select("id").collect())) == sorted(map(str, stored.select("id").collect()))
+    assert held.count() == report.count() - valid.count() and held.where("size(violations) = 0").isEmpty()
+    assert stored.where("priority IS NULL OR executed IS NULL").isEmpty()
+
+
 def test_ingest_is_idempotent(spark):
     raw = read_table(spark, data_dir("sf0.001"), "workload_metrics")
     once, _ = ingest.ingest_telemetry(raw)
@@ -89,7 +113,10 @@ def test_streams_restart_without_loss_or_doubles(spark, scratch):
     telemetry.stream_ingest_telemetry(spark, src, f"{scratch}/t", f"{scratch}/q", f"{ck}/ingest", 5)
     telemetry.stream_resource_alerts(spark, src, f"{scratch}/al", f"{ck}/alerts", max_files_per_trigger=5)
     telemetry.stream_cluster_features(spark, src, f"{scratch}/cf", f"{ck}/cluster", max_files_per_trigger=5,
-                                      flush=False)
+                                      include_open=False)
+    # Looking at open hours, also without new files, must not settle them.
+    for _ in range(2):
+        telemetry.stream_cluster_features(spark, src, f"{scratch}/cf", f"{ck}/cluster").count()
     land(days[half:])  # more files arrive; restart from the checkpoints
     table = telemetry.stream_ingest_telemetry(spark, src, f"{scratch}/t", f"{scratch}/q", f"{ck}/ingest", 5)
     alerts = telemetry.stream_resource_alerts(spark, src, f"{scratch}/al", f"{ck}/alerts",

@@ -102,8 +102,7 @@ def test_stream_scoring_forecasts_later_readings(spark, scratch):
     cut = catalog.forecasting.SPLIT_AT
     assert out.filter(F.col("timestamp") < F.lit(cut)).count() == 0
     assert out.filter((F.col("predicted_cpu") < 0) | (F.col("predicted_cpu") > 1)).count() == 0
-    accepted, _ = ingest.split_readings(read_table(spark, root, "workload_metrics"))
-    later = accepted.filter(F.col("timestamp") >= F.lit(cut)).select(
+    later = read_table(spark, root, "workload_metrics").dropna(subset=["timestamp", "service_id"]).filter(F.col("timestamp") >= F.lit(cut)).select(
         "timestamp", "service_id", "cluster_id").distinct()
     assert out.count() == later.count()
     advice = spark.read.parquet(f"{scratch}/advice")
