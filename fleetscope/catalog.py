@@ -427,9 +427,14 @@ def fit_random_forest(spark, root, out_dir=None):
     return _tree_report(spark, root, "random_forest", out_dir)
 
 
-def batch_forecast(spark, root, out_dir=None):
+def batch_forecast(spark, root, model_path=None, out_dir=None):
+    """Forecast later readings with the model saved at ``model_path``, or with one fitted on earlier readings."""
     out = out_dir or work_dir(spark, "batch-forecast")
-    return forecasting.batch_forecast(_cur(spark, root), f"{out}/model", f"{out}/predictions")
+    readings = _cur(spark, root)
+    if model_path is None:
+        model_path = f"{out}/model"
+        forecasting.fit_tree_forecaster(readings, "boosted_trees", model_path)
+    return forecasting.batch_forecast(readings, model_path, f"{out}/predictions")
 
 
 def train_forecaster(spark, root, model_type="boosted_trees", out_dir=None):
@@ -518,15 +523,10 @@ def feature_set(spark, root, name="training"):
 
 
 def training_run(spark, root, out_dir=None, tabular_params=None, sequence_settings=None):
-    """The scheduled run with the default tree settings; recurrent models train for at most
-    5 epochs here (the library default is 50 with early stopping) so a scheduled check
-    finishes in minutes. Pass ``sequence_settings`` to change that."""
+    """The scheduled run with the default settings of every model."""
     out = out_dir or work_dir(spark, "training-run")
-    return jobs.training_run(
-        spark, _wm(spark, root), out,
-        tabular_params=tabular_params,
-        sequence_settings=sequence_settings or {"epochs": 5},
-    )
+    return jobs.training_run(spark, _wm(spark, root), out, tabular_params=tabular_params,
+                             sequence_settings=sequence_settings)
 
 
 def late_arrivals(spark, root, late_after_seconds=3600):

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WEIGHT_METHODS = ("balanced", "inverse_frequency", "log")
@@ -60,8 +61,9 @@ def smote(
     Appends ``max(0, floor(sampling_strategy * M - m))`` rows, spread evenly
     over minority points (each point seeds ``floor(s / m)`` or one more). A
     synthetic row is ``x + u (y - x)`` with ``y`` drawn from ``x``'s ``k``
-    nearest other minority points and ``u`` in [0, 1), both from seeded
-    hashes. Neighbours come from an exact grid search (see ``knn_exact``).
+    nearest other minority points and ``u`` in [0, 1), both from hashes of the
+    seed and the point's rank in the order of all minority points. The same
+    seed therefore gives the same rows, however the input is partitioned.
     """
     sizes = labelled.groupBy(F.col(label) == minority).count().collect()
     m = sum(r["count"] for r in sizes if r[0])
@@ -73,84 +75,75 @@ def smote(
         return base
     if m < k + 1:
         raise ValueError(f"SMOTE needs at least {k + 1} minority rows, got {m}")
-    pts = labelled.filter(F.col(label) == minority).select(F.col(features).alias("v")).withColumn(
-        "pid", F.monotonically_increasing_id()
-    )
-    pts = pts.checkpoint(eager=True)
-    nbrs = knn_exact(pts, k)
-    # Dense rank of each point from its id: (partition, position) plus the
-    # sizes of earlier partitions (one small row per partition).
-    part = F.shiftright(F.col("pid"), 33)
-    sizes_by_part = pts.groupBy(part.alias("_p")).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes_by_part.select(
-        "_p",
-        F.coalesce(F.sum("_n").over(Window.partitionBy(F.lit(0)).orderBy("_p").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
-    )
+    pts = _ranked(labelled.filter(F.col(label) == minority).select(F.col(features).alias("v"))).checkpoint(eager=True)
     per, extra = divmod(s, m)
-    quota = pts.withColumn("_p", part).join(F.broadcast(offsets), "_p").withColumn(
-        "_r", F.col("_off") + F.col("pid").bitwiseAND(F.lit((1 << 33) - 1))
-    ).withColumn("_q", F.lit(per) + F.when(F.col("_r") < extra, 1).otherwise(0)).filter(F.col("_q") > 0)
-    draws = quota.select("pid", "v", F.explode(F.sequence(F.lit(1), F.col("_q"))).alias("_j"))
-    draws = draws.withColumn("_pick", F.pmod(F.xxhash64(F.lit(seed), "pid", "_j", F.lit(1)), F.lit(k)) + 1)
-    draws = draws.withColumn(
-        "_u", F.pmod(F.xxhash64(F.lit(seed), "pid", "_j", F.lit(2)), F.lit(1 << 53)).cast("double")
-        / F.lit(float(1 << 53))
-    )
-    j = draws.join(nbrs, (draws["pid"] == nbrs["pid"]) & (draws["_pick"] == nbrs["rank"])).select(
+    quota = F.expr(f"{per} + ((pid + 1) * {extra} DIV {m}) - (pid * {extra} DIV {m})")
+    draws = pts.withColumn("_q", quota).filter("_q > 0").select(
+        "pid", "v", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_q"))).alias("_j"))
+    draws = draws.withColumns({
+        "rank": (F.pmod(F.xxhash64(F.lit(seed), "pid", "_j", F.lit(1)), F.lit(k)) + 1).cast("int"),
+        "_u": F.pmod(F.xxhash64(F.lit(seed), "pid", "_j", F.lit(2)), F.lit(1 << 53)).cast("double")
+        / F.lit(float(1 << 53)),
+    })
+    syn = draws.join(knn_exact(pts, k), ["pid", "rank"]).select(
         F.zip_with("v", "nv", lambda a, b: a + F.col("_u") * (b - a)).alias("features"),
-    )
-    syn = j.select("features", F.lit(minority).cast("int").alias("label"), F.lit(True).alias("synthetic"))
+        F.lit(minority).cast("int").alias("label"), F.lit(True).alias("synthetic"))
     return base.unionByName(syn)
 
 
-def knn_exact(pts: DataFrame, k: int, rounds: int = 12) -> DataFrame:
-    """Exact k nearest other points for every point, by grid search.
+def _ranked(pts: DataFrame) -> DataFrame:
+    """Number the points ``v`` from 0 in their sort order (``pid``), without a one-task window."""
+    placed = pts.orderBy("v").withColumn("_id", F.monotonically_increasing_id()).checkpoint(eager=True)
+    part = F.shiftright("_id", 33)
+    # One row per partition: bounded, broadcast.
+    sizes = placed.groupBy(part.alias("_p")).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(F.lit(0)).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("_p", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    return placed.withColumn("_p", part).join(F.broadcast(starts), "_p").select(
+        (F.col("_start") + F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))).alias("pid"), "v")
 
-    Points ``(pid, v)`` are hashed into cubic cells; each point is offered to
-    the 3^d cells around its own, so a query meets only points of adjacent
-    cells. A query is settled when its k-th candidate distance is within the
-    cell size (no point outside the neighbourhood can be closer); unsettled
-    queries repeat with cells twice as wide. Returns ``pid, rank, nv``.
+
+def knn_exact(pts: DataFrame, k: int, cell_points: int = 32) -> DataFrame:
+    """Exact k nearest other points for every point ``(pid, v)``, by grid search.
+
+    Equal points are searched once, with their number of copies. The grid has
+    cubic cells over the (at most) three widest dimensions, halved until no
+    cell holds more than ``cell_points`` different points, so the pairs compared grow in
+    step with the points. A query meets the points of its own and the adjacent
+    cells; it is settled when ``k`` others lie within one cell size, since no
+    point outside can be closer. The rest repeat with cells twice as wide.
+    Returns ``pid, rank, nv``; ties go to the smaller vector.
     """
-    stats = pts.select(F.posexplode("v").alias("d", "x")).groupBy("d").agg(
-        F.min("x").alias("lo"), F.max("x").alias("hi")).collect()
-    # Grid over (at most) the three widest dimensions: a point outside the
-    # neighbourhood is farther than the cell size in those dimensions alone,
-    # so the settle test stays exact while the fan-out stays at 27 cells.
-    grid_dims = [r["d"] for r in sorted(stats, key=lambda r: r["lo"] - r["hi"])[:3]]
-    dim = len(grid_dims)
-    n = pts.count()
-    span = max((r["hi"] - r["lo"]) for r in stats) or 1.0
-    cell = span * (k / max(n, 1)) ** (1.0 / dim) * 2
-    offsets = [[]]
-    for _ in range(dim):
-        offsets = [o + [d] for o in offsets for d in (-1, 0, 1)]
-    offs = F.array(*[F.array(*[F.lit(x) for x in o]) for o in offsets])
-    pick = F.array(*[F.lit(d) for d in grid_dims])
-    settled = None
-    pending = pts
-    for _ in range(rounds):
-        h = F.lit(cell)
-        q = pending.select("pid", "v", F.transform(pick, lambda d: F.floor(F.col("v")[d] / h)).alias("c"))
-        cand = pts.select(F.col("pid").alias("npid"), F.col("v").alias("nv"),
-                          F.transform(pick, lambda d: F.floor(F.col("v")[d] / h)).alias("_c0"))
-        cand = cand.select("npid", "nv", "_c0", F.explode(offs).alias("_o")).withColumn(
-            "c", F.zip_with("_c0", "_o", lambda a, b: a + b)
-        ).drop("_c0", "_o")
-        pairs = q.join(cand, "c").filter(F.col("pid") != F.col("npid"))
-        pairs = pairs.withColumn(
-            "dist", F.sqrt(F.aggregate(F.zip_with("v", "nv", lambda a, b: (a - b) * (a - b)),
-                                       F.lit(0.0), lambda acc, x: acc + x))
-        )
-        w = Window.partitionBy("pid").orderBy("dist", "npid")
-        top = pairs.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-        kth = top.groupBy("pid").agg(F.max("rank").alias("_n"), F.max("dist").alias("_d"))
-        ok = kth.filter((F.col("_n") == k) & (F.col("_d") <= h)).select("pid")
-        done = top.join(ok, "pid", "left_semi").select("pid", "rank", "nv").checkpoint(eager=True)
+    different = pts.groupBy("v").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    if different.agg(F.sum("n")).first()[0] <= k:
+        raise ValueError(f"{k} neighbours need at least {k + 1} points")
+    spans = different.select(F.posexplode("v").alias("d", "x")).groupBy("d").agg(
+        (F.max("x") - F.min("x")).alias("span")).orderBy(F.desc("span"), "d").limit(3).collect()
+    cell = widest = spans[0]["span"] or 1.0
+
+    def place(size: float, shift=None) -> Column:
+        shift = shift or [0] * len(spans)
+        return F.array(*[F.floor(F.col("v")[r["d"]] / F.lit(size)) + F.lit(o) for r, o in zip(spans, shift)])
+
+    # Points that differ only in further dimensions share a cell of any size, hence the lower bound.
+    while cell > widest * 1e-9 and different.groupBy(place(cell)).count().agg(F.max("count")).first()[0] > cell_points:
+        cell /= 2
+    shifts = list(itertools.product((-1, 0, 1), repeat=len(spans)))
+    gap = F.sqrt(F.aggregate(F.zip_with("v", "nv", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda t, x: t + x))
+    nearest = Window.partitionBy("v").orderBy("dist", "nv")
+    others = F.flatten(F.transform("near", lambda p: F.array_repeat(
+        p["nv"], F.least(p["n"] - F.when(p["nv"] == F.col("v"), 1).otherwise(0), F.lit(k)).cast("int"))))
+    pending, settled = different.select("v"), None
+    while not pending.isEmpty():
+        asked = pending.select("v", F.explode(F.array(*[place(cell, o) for o in shifts])).alias("cell"))
+        held = different.select(place(cell).alias("cell"), F.col("v").alias("nv"), "n")
+        top = asked.join(held, "cell").withColumn("dist", gap).filter(F.col("dist") <= cell).withColumn(
+            "_r", F.row_number().over(nearest)).filter(F.col("_r") <= k + 1)
+        done = top.groupBy("v").agg(F.sort_array(F.collect_list(F.struct("dist", "nv", "n"))).alias("near"),
+                                    F.sum("n").alias("_n")).filter(F.col("_n") > k)
+        done = done.select("v", F.slice(others, 1, k).alias("others")).checkpoint(eager=True)
         settled = done if settled is None else settled.unionByName(done)
-        pending = pending.join(ok, "pid", "left_anti").checkpoint(eager=True)
-        if pending.isEmpty():
-            break
+        pending = pending.join(done, "v", "left_anti").checkpoint(eager=True)
         cell *= 2
-    return settled
+    return pts.join(settled, "v").select("pid", F.posexplode("others").alias("_at", "nv")).select(
+        "pid", (F.col("_at") + 1).alias("rank"), "nv")

@@ -120,3 +120,12 @@ def test_focal_loss_clips_and_weights_both_classes(spark):
     expected = [0.25 * (1e-6) ** 2 * -math.log(1 - 1e-6)] * 2 + [0.25 * 0.25 * -math.log(0.5)]
     assert r["n"] == 3
     assert r["focal_loss"] == approx(sum(expected) / 3)
+
+
+def test_smote_rows_do_not_depend_on_partitions_or_copies(spark):
+    # Made-up points on very different scales, a third of the minority being copies of one point.
+    rows = [([(i * 37 % 101) / 101, (i * 53 % 97) / 97, float(i * 29 % 89)], int(i % 10 == 0)) for i in range(900)]
+    rows += [([0.5, 0.5, 50.0], 1)] * 40
+    df = spark.createDataFrame(rows, "features array<double>, label int")
+    runs = [sorted(r.features for r in imbalance.smote(df.repartition(n)).where("synthetic").collect()) for n in (1, 7)]
+    assert runs[0] == runs[1] and len(runs[0]) == 810 // 2 - 130

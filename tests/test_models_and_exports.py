@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetscope import catalog, schemas
 from fleetscope.operators import features
 from fleetscope.operators.readings import current_readings
-from fleetscope.plans import recurrent
+from fleetscope.plans import recurrent, training
 from fleetscope.plans.forecasting import fit_tree_forecaster
 from fleetscope.sources import ingest
 from fleetscope.sources.tables import read_table
@@ -125,3 +125,43 @@ def test_csv_round_trip_and_parameterised_sql(spark, scratch):
     q = io.run_sql(spark, root, "SELECT count(*) AS n FROM workload_metrics WHERE service_id = :sid",
                    {"sid": "service-00001"})
     assert q.first()["n"] == raw.filter(F.col("service_id") == "service-00001").count()
+
+
+def test_labels_are_the_next_readings_own_values(spark):
+    cur = current_readings(read_table(spark, data_dir("sf0.001"), "workload_metrics"))
+    keys = ["timestamp", "service_id", "cluster_id"]
+    got = {tuple(r[k] for k in keys): r["label"] for r in training.next_values(cur, "cpu_utilization").collect()}
+    want, series = {}, {}
+    for r in cur.dropna(subset=["timestamp"]).collect():
+        series.setdefault((r["service_id"], r["cluster_id"]), []).append((r["timestamp"], r["cpu_utilization"]))
+    for (service, cluster), readings in series.items():
+        readings.sort(key=lambda r: r[0])
+        for (at, _), (_, following) in zip(readings, readings[1:]):
+            if following is not None:
+                want[at, service, cluster] = following
+    assert got == want
+
+
+def test_forecaster_on_the_feature_table_is_saved_and_reports(spark, scratch):
+    cur = current_readings(read_table(spark, data_dir("sf0.001"), "workload_metrics"))
+    r = training.train_forecaster(cur, "random_forest", f"{scratch}/m", params={"numTrees": 10, "maxDepth": 5}).first()
+    assert r["feature_count"] == 126 and 0 < r["mae"] <= r["rmse"]
+    assert os.path.isdir(f"{scratch}/m/pipeline") and os.path.isdir(f"{scratch}/m/scaler")
+
+
+def test_recurrent_model_does_not_depend_on_the_layout_of_its_pairs(spark):
+    earlier, _ = catalog._pairs(spark, data_dir("sf0.001"), catalog.forecasting.SPLIT_AT)
+    pairs = recurrent.split_pairs(earlier).checkpoint()
+    cfg = recurrent.RNNConfig(cell="gru", hidden=8, epochs=2)
+    one, other = (recurrent.fit_recurrent(pairs.repartition(n), cfg)[0] for n in (1, 5))
+    for name in one:
+        assert np.allclose(one[name], other[name], atol=1e-12)
+
+
+def test_saved_forecaster_scores_without_fitting_again(spark, scratch):
+    root = data_dir("sf0.001")
+    cur = current_readings(read_table(spark, root, "workload_metrics"))
+    fit_tree_forecaster(cur, "random_forest", f"{scratch}/m", params={"numTrees": 5, "maxDepth": 4})
+    out = catalog.batch_forecast(spark, root, model_path=f"{scratch}/m", out_dir=scratch)
+    later = cur.filter((F.col("timestamp") >= F.lit(catalog.forecasting.SPLIT_AT)) & F.col("cpu_utilization").isNotNull())
+    assert out.count() == later.count() == spark.read.parquet(f"{scratch}/predictions").count()
