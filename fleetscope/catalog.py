@@ -522,11 +522,15 @@ def feature_set(spark, root, name="training"):
                             read_table(spark, root, "service_features"), _cur(spark, root), name)
 
 
-def training_run(spark, root, out_dir=None, tabular_params=None, sequence_settings=None):
-    """The scheduled run with the default settings of every model."""
+def training_run(spark, root, out_dir=None, tabular_params=None, sequence_settings=None, require_valid=False):
+    """The scheduled run with the default settings of every model.
+
+    Gaps are filled before training, so a table that fails validation for its
+    nulls is still used and the report says so; ``require_valid`` stops instead.
+    """
     out = out_dir or work_dir(spark, "training-run")
     return jobs.training_run(spark, _wm(spark, root), out, tabular_params=tabular_params,
-                             sequence_settings=sequence_settings)
+                             sequence_settings=sequence_settings, require_valid=require_valid)
 
 
 def late_arrivals(spark, root, late_after_seconds=3600):

@@ -33,7 +33,7 @@ def _long(df: DataFrame, cols, extra: list[str] | None = None) -> DataFrame:
 
 
 def describe_metrics(raw: DataFrame) -> DataFrame:
-    """Count, mean, sample std, min, exact quartiles and max per numeric column."""
+    """Count, mean, sample std, min, exact quartiles and max per numeric column, also of columns without values."""
     long = _long(clean_metrics(raw), DESCRIBED)
     agg = long.groupBy("measure").agg(
         F.count("value").alias("count"),
@@ -43,8 +43,9 @@ def describe_metrics(raw: DataFrame) -> DataFrame:
         F.max("value").alias("max"),
     )
     q = _quartiles(long, ["measure"])
-    return agg.join(q, "measure").select(
-        F.col("measure").alias("column"), "count", "mean", "std", "min", "p25", "p50", "p75", "max",
+    names = raw.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in DESCRIBED])).alias("measure"))
+    return names.join(agg, "measure", "left").join(q, "measure", "left").select(
+        F.col("measure").alias("column"), F.coalesce("count", F.lit(0).cast("long")).alias("count"), "mean", "std", "min", "p25", "p50", "p75", "max",
     )
 
 

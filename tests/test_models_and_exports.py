@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetscope import catalog, schemas
-from fleetscope.operators import features
+from fleetscope.operators import features, profiling
 from fleetscope.operators.readings import current_readings
 from fleetscope.plans import recurrent, training
 from fleetscope.plans.forecasting import fit_tree_forecaster
@@ -165,3 +165,22 @@ def test_saved_forecaster_scores_without_fitting_again(spark, scratch):
     out = catalog.batch_forecast(spark, root, model_path=f"{scratch}/m", out_dir=scratch)
     later = cur.filter((F.col("timestamp") >= F.lit(catalog.forecasting.SPLIT_AT)) & F.col("cpu_utilization").isNotNull())
     assert out.count() == later.count() == spark.read.parquet(f"{scratch}/predictions").count()
+
+
+def test_training_run_records_all_models_on_the_same_rows(spark, scratch):
+    root = data_dir("sf0.001")
+    with pytest.raises(ValueError, match="null_cells"):
+        catalog.training_run(spark, root, require_valid=True)
+    report = catalog.training_run(spark, root, scratch, {"maxDepth": 3}, {"hidden": 8, "epochs": 2}).first()
+    evaluations = read_table(spark, scratch, "model_performance").collect()
+    assert {r["model_name"] for r in evaluations} == {"boosted_trees", "random_forest", "lstm", "gru"}
+    assert len({r["data_size"] for r in evaluations}) == 1 and len({r["id"] for r in evaluations}) == 4
+    best = {r["family"]: r["model_name"] for r in catalog.select_best_model(spark, scratch).collect()}
+    assert best["overall"] == report["best_model"] and not report["validation_passed"]
+    assert report["feature_rows"] == spark.read.parquet(f"{scratch}/features").count()
+
+
+def test_columns_without_values_are_described(spark):
+    raw = read_table(spark, data_dir("sf0.001"), "workload_metrics").withColumn("cost", F.lit(None).cast("double"))
+    rows = {r["column"]: r for r in profiling.describe_metrics(raw).collect()}
+    assert len(rows) == 5 and rows["cost"]["count"] == 0 and rows["cost"]["p50"] is None

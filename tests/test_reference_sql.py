@@ -25,6 +25,6 @@ ODD = ["hourly_metrics", "daily_summary", "fill_missing", "rolling_features", "i
 @pytest.mark.parametrize("name", ODD)
 def test_matches_reference_on_odd_rows(spark, name):
     """The small copy with nulls, repeated rows and repeated keys."""
-    root = data_dir("../odd") if not __import__("os").path.isdir(data_dir("odd")) else data_dir("odd")
+    root = data_dir("odd")
     problems = compare(getattr(catalog, name)(spark, root), root, STATEMENTS[name])
     assert not problems, problems
