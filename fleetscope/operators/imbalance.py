@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import itertools
 import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WEIGHT_METHODS = ("balanced", "inverse_frequency", "log")
+#: Halvings of the widest dimension that the neighbour search tells apart.
+GRID_LEVELS = 24
 
 
 def class_weights(labelled: DataFrame, label: str = "label", method: str | None = None) -> DataFrame:
@@ -103,47 +104,60 @@ def _ranked(pts: DataFrame) -> DataFrame:
         (F.col("_start") + F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))).alias("pid"), "v")
 
 
-def knn_exact(pts: DataFrame, k: int, cell_points: int = 32) -> DataFrame:
+def knn_exact(pts: DataFrame, k: int) -> DataFrame:
     """Exact k nearest other points for every point ``(pid, v)``, by grid search.
 
-    Equal points are searched once, with their number of copies. The grid has
-    cubic cells over the (at most) three widest dimensions, halved until no
-    cell holds more than ``cell_points`` different points, so the pairs compared grow in
-    step with the points. A query meets the points of its own and the adjacent
-    cells; it is settled when ``k`` others lie within one cell size, since no
-    point outside can be closer. The rest repeat with cells twice as wide.
+    Equal points are searched once, with their number of copies. Cells of a grid
+    are halved again and again. A few points of the finest cell around a point
+    that still has enough of them bound how far its ``k`` nearest can be; it then
+    meets only the points in cells that this distance reaches, on a grid as coarse
+    as the distance. The latter grid cuts the (at most) three widest dimensions.
     Returns ``pid, rank, nv``; ties go to the smaller vector.
     """
     different = pts.groupBy("v").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
     if different.agg(F.sum("n")).first()[0] <= k:
         raise ValueError(f"{k} neighbours need at least {k + 1} points")
     spans = different.select(F.posexplode("v").alias("d", "x")).groupBy("d").agg(
-        (F.max("x") - F.min("x")).alias("span")).orderBy(F.desc("span"), "d").limit(3).collect()
-    cell = widest = spans[0]["span"] or 1.0
-
-    def place(size: float, shift=None) -> Column:
-        shift = shift or [0] * len(spans)
-        return F.array(*[F.floor(F.col("v")[r["d"]] / F.lit(size)) + F.lit(o) for r, o in zip(spans, shift)])
-
-    # Points that differ only in further dimensions share a cell of any size, hence the lower bound.
-    while cell > widest * 1e-9 and different.groupBy(place(cell)).count().agg(F.max("count")).first()[0] > cell_points:
-        cell /= 2
-    shifts = list(itertools.product((-1, 0, 1), repeat=len(spans)))
+        (F.max("x") - F.min("x")).alias("span")).orderBy(F.desc("span"), "d").collect()
+    widest = spans[0]["span"] or 1.0
     gap = F.sqrt(F.aggregate(F.zip_with("v", "nv", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda t, x: t + x))
+    reach = _reach(different.select("v"), k, widest, widest * 1.001 * math.sqrt(len(spans)))
+
+    level = F.least(F.greatest(F.floor(F.log2(F.lit(widest) / F.col("reach"))), F.lit(0)), F.lit(GRID_LEVELS))
+    reach = reach.withColumn("level", level.cast("int")).checkpoint(eager=True)
+    # At most GRID_LEVELS + 1 numbers.
+    levels = [r["level"] for r in reach.select("level").distinct().collect()]
+    size = F.lit(widest) / F.pow(F.lit(2.0), "level")
+    cut = [r["d"] for r in spans[:3]]
+    asked, held = reach, different.select(F.col("v").alias("nv"), "n", F.explode(F.array(*map(F.lit, levels))).alias("level"))
+    for i, d in enumerate(cut):
+        x, far = F.col("v")[d], F.col("reach") * (1 + 1e-9)
+        asked = asked.withColumn(f"c{i}", F.explode(F.sequence(F.floor((x - far) / size), F.floor((x + far) / size))))
+        held = held.withColumn(f"c{i}", F.floor(F.col("nv")[d] / size))
+    near = asked.join(held, ["level", *(f"c{i}" for i in range(len(cut)))]).withColumn("dist", gap)
     nearest = Window.partitionBy("v").orderBy("dist", "nv")
+    top = near.filter(F.col("dist") <= F.col("reach")).withColumn("_r", F.row_number().over(nearest)).filter(F.col("_r") <= k + 1)
     others = F.flatten(F.transform("near", lambda p: F.array_repeat(
         p["nv"], F.least(p["n"] - F.when(p["nv"] == F.col("v"), 1).otherwise(0), F.lit(k)).cast("int"))))
-    pending, settled = different.select("v"), None
-    while not pending.isEmpty():
-        asked = pending.select("v", F.explode(F.array(*[place(cell, o) for o in shifts])).alias("cell"))
-        held = different.select(place(cell).alias("cell"), F.col("v").alias("nv"), "n")
-        top = asked.join(held, "cell").withColumn("dist", gap).filter(F.col("dist") <= cell).withColumn(
-            "_r", F.row_number().over(nearest)).filter(F.col("_r") <= k + 1)
-        done = top.groupBy("v").agg(F.sort_array(F.collect_list(F.struct("dist", "nv", "n"))).alias("near"),
-                                    F.sum("n").alias("_n")).filter(F.col("_n") > k)
-        done = done.select("v", F.slice(others, 1, k).alias("others")).checkpoint(eager=True)
-        settled = done if settled is None else settled.unionByName(done)
-        pending = pending.join(done, "v", "left_anti").checkpoint(eager=True)
-        cell *= 2
-    return pts.join(settled, "v").select("pid", F.posexplode("others").alias("_at", "nv")).select(
-        "pid", (F.col("_at") + 1).alias("rank"), "nv")
+    found = top.groupBy("v").agg(F.sort_array(F.collect_list(F.struct("dist", "nv", "n"))).alias("near"))
+    return pts.join(found.select("v", F.slice(others, 1, k).alias("others")), "v").select(
+        "pid", F.posexplode("others").alias("_at", "nv")).select("pid", (F.col("_at") + 1).alias("rank"), "nv")
+
+
+def _reach(points: DataFrame, k: int, widest: float, farthest: float) -> DataFrame:
+    """For each different point ``v``, a distance within which ``k`` others lie for certain.
+
+    Every cell names a few of its points, one for each value of a checksum. The
+    finest cell of a point that names more than ``k`` gives the distance; where
+    none does, it is ``farthest``.
+    """
+    named = 4 * (k + 1)
+    cells = points.select("v", F.explode(F.sequence(F.lit(0), F.lit(GRID_LEVELS))).alias("level")).withColumn(
+        "cell", F.transform("v", lambda x: F.floor(x * F.pow(F.lit(2.0), "level") / F.lit(widest))))
+    slots = cells.groupBy("level", "cell", F.pmod(F.xxhash64("v"), F.lit(named)).alias("slot")).agg(F.min("v").alias("nv"))
+    full = slots.groupBy("level", "cell").agg(F.collect_list("nv").alias("some")).filter(F.size("some") > k)
+    finest = cells.join(full, ["level", "cell"]).groupBy("v").agg(F.max_by("some", "level").alias("some"))
+    gaps = F.array_sort(F.transform(F.filter("some", lambda y: y != F.col("v")), lambda y: F.sqrt(F.aggregate(
+        F.zip_with("v", y, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda t, x: t + x))))
+    return points.join(finest.select("v", gaps[k - 1].alias("reach")), "v", "left").withColumn(
+        "reach", F.coalesce("reach", F.lit(farthest)))
