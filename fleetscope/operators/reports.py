@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetscope.functions.columns import as_of_bound, hour_start, round_half, utc_date
+from fleetscope.functions.ordered import group_percentiles
 from fleetscope.operators.readings import current_predictions, current_readings, scored_readings
 
 
@@ -124,35 +125,37 @@ def prediction_vs_actual(
     return agg.orderBy(F.col("hour").desc(), F.col("mae_cpu").desc_nulls_first(), "service_id")
 
 
-def _savings_stats(df: DataFrame, min_avg_cpu: float, accuracy: int | None) -> DataFrame:
-    q = _quantiles(F.col("cpu_utilization"), [0.95, 0.05], accuracy)
-    agg = df.groupBy("service_id", "cluster_id").agg(
-        F.avg(F.col("cpu_utilization")).alias("avg_cpu"),
-        q.alias("_q"),
-        F.max(F.col("cpu_utilization")).alias("max_cpu"),
-        F.sum(F.col("cost")).alias("total_cost"),
-        F.count(F.lit(1)).alias("observation_count"),
-    )
-    return (
-        agg.filter(F.col("avg_cpu") > min_avg_cpu)
-        .withColumn("p95_cpu", F.col("_q")[0])
-        .withColumn("p5_cpu", F.col("_q")[1])
-        .withColumn(
-            "_f", F.lit(1.0) - F.col("p95_cpu") / F.greatest(F.col("avg_cpu"), F.lit(0.1))
-        )
-    )
+def _join_groups(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join on keys that may be null."""
+    right = right.withColumnsRenamed({k: f"_k_{k}" for k in keys})
+    return left.join(right, [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys], "left").drop(*(f"_k_{k}" for k in keys))
 
 
-def cost_opportunities(
-    raw: DataFrame, days: float = 30, limit: int = 100, as_of=None,
-    accuracy: int | None = None,
-) -> DataFrame:
+def _savings_stats(df: DataFrame, min_avg_cpu: float) -> DataFrame:
+    """Usage and cost per series, all from one table of its different cpu values."""
+    cpu, series = F.col("cpu_utilization"), ["service_id", "cluster_id"]
+    counts = df.groupBy(*series, "cpu_utilization").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("cost").alias("cost")).checkpoint(eager=True)
+    stats = counts.groupBy(*series).agg(
+        (F.sum(cpu * F.col("n")) / F.sum(F.when(cpu.isNotNull(), F.col("n")))).alias("avg_cpu"),
+        F.max(cpu).alias("max_cpu"),
+        F.sum("cost").alias("total_cost"),
+        F.sum("n").alias("observation_count"),
+    ).filter(F.col("avg_cpu") > min_avg_cpu)
+    return _join_groups(stats, group_percentiles(counts, series, "cpu_utilization", [0.95, 0.05]), series).withColumns({
+        "p95_cpu": F.col("percentiles")[0],
+        "p5_cpu": F.col("percentiles")[1],
+        "_f": F.lit(1.0) - F.col("percentiles")[0] / F.greatest(F.col("avg_cpu"), F.lit(0.1)),
+    })
+
+
+def cost_opportunities(raw: DataFrame, days: float = 30, limit: int = 100, as_of=None) -> DataFrame:
     """Series ranked by the rightsizing savings formula.
 
     ``f = 1 - p95 / max(avg, 0.1)``; savings are negative whenever the 95th
     percentile exceeds that divisor, which is the common case, and are kept.
     """
-    s = _savings_stats(_window(raw, as_of, days), 0.05, accuracy)
+    s = _savings_stats(_window(raw, as_of, days), 0.05)
     out = s.select(
         "service_id", "cluster_id", "avg_cpu", "p95_cpu", "p5_cpu", "max_cpu",
         "total_cost", "observation_count",
@@ -195,34 +198,39 @@ def anomalous_hours(
     return out.orderBy(F.col("hour").desc(), F.col("scale_events").desc(), "service_id", "cluster_id")
 
 
-def daily_summary(
-    raw: DataFrame, days: float = 30, as_of=None, accuracy: int | None = None
-) -> DataFrame:
+def _daily_p95(df: DataFrame) -> DataFrame:
+    """95th percentiles of cpu and memory per day and service, counted in one pass."""
+    groups, measures = ["date", "service_id"], ("cpu", "memory")
+    long = df.select(*groups, F.inline(F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.col(f"{m}_utilization").alias("value")) for m in measures])))
+    counts = long.groupBy(*groups, "measure", "value").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    found = group_percentiles(counts, [*groups, "measure"], "value", [0.95])
+    return found.groupBy(*groups).agg(*(
+        F.max(F.when(F.col("measure") == m, F.col("percentiles")[0])).alias(f"p95_{m}") for m in measures))
+
+
+def daily_summary(raw: DataFrame, days: float = 30, as_of=None) -> DataFrame:
     """Daily per-service roll-up of records, clusters, usage and cost."""
-    df = _window(raw, as_of, days, ("date", utc_date(), ["service_id"]))
-    cq = _quantiles(F.col("cpu_utilization"), [0.95], accuracy)
-    mq = _quantiles(F.col("memory_utilization"), [0.95], accuracy)
+    df = _window(raw, as_of, days).withColumn("date", utc_date())
     agg = df.groupBy("date", "service_id").agg(
         F.count(F.lit(1)).alias("total_records"),
         F.count_distinct("cluster_id").alias("unique_clusters"),
         F.avg(F.col("cpu_utilization")).alias("avg_cpu"),
         F.max(F.col("cpu_utilization")).alias("max_cpu"),
-        cq.alias("_cq"),
         F.avg(F.col("memory_utilization")).alias("avg_memory"),
-        mq.alias("_mq"),
         F.avg(F.col("network_utilization")).alias("avg_network"),
         F.sum(F.col("cost")).alias("total_cost"),
         F.sum("scale_event").cast("bigint").alias("total_scale_events"),
         F.count_if(F.col("cpu_utilization") > 0.85).alias("high_cpu_events"),
         F.count_if(F.col("memory_utilization") > 0.85).alias("high_memory_events"),
     )
-    out = agg.select(
+    out = _join_groups(agg, _daily_p95(df), ["date", "service_id"]).select(
         "date", "service_id", "total_records", "unique_clusters",
         round_half("avg_cpu", 4).alias("avg_cpu"),
         round_half("max_cpu", 4).alias("max_cpu"),
-        round_half(F.col("_cq")[0], 4).alias("p95_cpu"),
+        round_half("p95_cpu", 4).alias("p95_cpu"),
         round_half("avg_memory", 4).alias("avg_memory"),
-        round_half(F.col("_mq")[0], 4).alias("p95_memory"),
+        round_half("p95_memory", 4).alias("p95_memory"),
         round_half("avg_network", 4).alias("avg_network"),
         round_half("total_cost", 2).alias("total_cost"),
         round_half(F.col("total_cost") / F.col("total_records"), 4).alias("avg_cost_per_record"),
@@ -312,10 +320,8 @@ def hourly_aggregates(
     agg = df.groupBy("hour", "service_id", "cluster_id").agg(
         F.avg(F.col("cpu_utilization")).alias("avg_cpu"),
         F.max(F.col("cpu_utilization")).alias("max_cpu"),
-        cq.alias("_cq"),
         F.avg(F.col("memory_utilization")).alias("avg_memory"),
         F.max(F.col("memory_utilization")).alias("max_memory"),
-        mq.alias("_mq"),
         F.avg(F.col("network_utilization")).alias("avg_network"),
         F.max(F.col("network_utilization")).alias("max_network"),
         F.sum(F.col("cost")).alias("total_cost"),
@@ -378,11 +384,9 @@ def prediction_accuracy(
     return agg.orderBy(F.col("hour").desc(), "service_id")
 
 
-def cost_optimization_potential(
-    raw: DataFrame, days: float = 30, as_of=None, accuracy: int | None = None
-) -> DataFrame:
+def cost_optimization_potential(raw: DataFrame, days: float = 30, as_of=None) -> DataFrame:
     """Every series with mean cpu above 0.1, with the unrounded savings estimate."""
-    s = _savings_stats(_window(raw, as_of, days), 0.1, accuracy)
+    s = _savings_stats(_window(raw, as_of, days), 0.1)
     return s.select(
         "service_id", "cluster_id", "avg_cpu", "p95_cpu", "p5_cpu", "total_cost",
         (F.col("total_cost") * F.col("_f")).alias("potential_savings"),

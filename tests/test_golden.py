@@ -1,8 +1,12 @@
 """Hand-computed values for the metric, weighting and resampling operators."""
 
+import random
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fleetscope.functions.ordered import group_percentiles
 from fleetscope.operators import evaluation, imbalance
 
 
@@ -129,3 +133,15 @@ def test_smote_rows_do_not_depend_on_partitions_or_copies(spark):
     df = spark.createDataFrame(rows, "features array<double>, label int")
     runs = [sorted(r.features for r in imbalance.smote(df.repartition(n)).where("synthetic").collect()) for n in (1, 7)]
     assert runs[0] == runs[1] and len(runs[0]) == 810 // 2 - 130
+
+
+def test_group_percentiles_match_numpy_with_a_dominant_group_nulls_and_ties(spark):
+    rng = random.Random(5)
+    rows = [("busy", round(rng.gauss(0.5, 0.2), 3)) for _ in range(3000)]
+    rows += [("wide", rng.uniform(-900, 900)) for _ in range(40)] + [(None, 0.25), (None, 0.75), ("one", 0.3), ("none", None)]
+    qs = [0.0, 0.05, 0.5, 0.95, 1.0]
+    counts = spark.createDataFrame(rows, "g string, x double").groupBy("g", "x").agg(F.count("*").alias("n"))
+    got = {r["g"]: r["percentiles"] for r in group_percentiles(counts, ["g"], "x", qs).collect()}
+    assert set(got) == {"busy", "wide", None, "one"}
+    for g, found in got.items():
+        assert found == pytest.approx(np.quantile([x for k, x in rows if k == g], qs).tolist())

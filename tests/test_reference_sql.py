@@ -16,9 +16,9 @@ def test_matches_reference(spark, name):
     assert not problems, problems
 
 
-ODD = ["hourly_metrics", "daily_summary", "fill_missing", "rolling_features", "ingest_telemetry",
+ODD = ["hourly_metrics", "daily_summary", "cost_opportunities", "cost_optimization_potential", "fill_missing", "rolling_features", "ingest_telemetry",
        "upsert_readings", "dataset_summary", "missing_profile", "box_stats", "point_in_time_join",
-       "metric_log_summary", "model_drift_alerts", "time_lag_features", "stream_cluster_features",
+       "metric_log_summary", "model_drift_alerts", "time_lag_features", "time_rolling_features", "stream_cluster_features",
        "detect_drift", "classification_metrics", "enforce_constraints", "histograms"]
 
 
