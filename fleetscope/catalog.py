@@ -433,8 +433,8 @@ def batch_forecast(spark, root, model_path=None, out_dir=None):
     readings = _cur(spark, root)
     if model_path is None:
         model_path = f"{out}/model"
-        forecasting.fit_tree_forecaster(readings, "boosted_trees", model_path)
-    return forecasting.batch_forecast(readings, model_path, f"{out}/predictions")
+        forecasting.fit_tree_forecaster(readings, "boosted_trees", model_path, measures=list(forecasting.MEASURES))
+    return forecasting.batch_forecast(readings, model_path, f"{out}/predictions", f"{out}/rejected_predictions")
 
 
 def train_forecaster(spark, root, model_type="boosted_trees", out_dir=None):

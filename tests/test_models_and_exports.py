@@ -161,10 +161,26 @@ def test_recurrent_model_does_not_depend_on_the_layout_of_its_pairs(spark):
 def test_saved_forecaster_scores_without_fitting_again(spark, scratch):
     root = data_dir("sf0.001")
     cur = current_readings(read_table(spark, root, "workload_metrics"))
-    fit_tree_forecaster(cur, "random_forest", f"{scratch}/m", params={"numTrees": 5, "maxDepth": 4})
+    small = {"numTrees": 5, "maxDepth": 4}
+    fit_tree_forecaster(cur, "random_forest", f"{scratch}/cpu", params=small)
+    with pytest.raises(ValueError, match="memory, network"):
+        catalog.batch_forecast(spark, root, model_path=f"{scratch}/cpu", out_dir=scratch)
+    fit_tree_forecaster(cur, "random_forest", f"{scratch}/m", params=small, measures=["cpu", "memory", "network"])
     out = catalog.batch_forecast(spark, root, model_path=f"{scratch}/m", out_dir=scratch)
     later = cur.filter((F.col("timestamp") >= F.lit(catalog.forecasting.SPLIT_AT)) & F.col("cpu_utilization").isNotNull())
-    assert out.count() == later.count() == spark.read.parquet(f"{scratch}/predictions").count()
+    stored = spark.read.schema(schemas.PREDICTIONS).parquet(f"{scratch}/predictions")
+    rejected = spark.read.parquet(f"{scratch}/rejected_predictions")
+    assert out.count() == later.count() == stored.count() + rejected.count()
+    # Only keys that the table cannot hold are refused, never for want of a value.
+    reasons = {r[0] for r in rejected.select(F.explode("violations")).distinct().collect()}
+    assert reasons <= {"cluster_id_null", "service_id_too_long", "cluster_id_too_long"}
+    accepted, refused = ingest.load_predictions(stored)
+    assert accepted.count() == stored.count() == stored.select("id").distinct().count() and refused.isEmpty()
+    both = stored.join(cur, ["timestamp", "service_id", "cluster_id"])
+    for m in ("memory", "network"):
+        error, spread = both.agg(F.avg(F.abs(F.col(f"{m}_utilization") - F.col(f"predicted_{m}"))),
+                                 F.stddev(f"{m}_utilization")).first()
+        assert error < spread
 
 
 def test_training_run_records_all_models_on_the_same_rows(spark, scratch):
