@@ -20,6 +20,10 @@ SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 #: Marks that divide the entries of menus and breadcrumb trails.
 MENU_MARKS = ("|", "»", "›", "•", "·", ">")
+#: Notices are short; a longer line that has one of their phrases is prose about it.
+MAX_NOTICE_WORDS = 40
+#: Words of a line that are looked at together for repetition, as any long text uses its words again.
+STRETCH_WORDS = 60
 #: Phrases of notices that sites repeat on every page.
 NOTICE = re.compile(
     r"\b(all rights reserved|copyright ©|privacy policy|terms of (use|service)|cookie (policy|settings)|"
@@ -54,9 +58,9 @@ def line_fails(line: str) -> bool:
         return True
     if n >= 5 and sum(words.count(m) for m in MENU_MARKS) > 0.2 * n:
         return True
-    if n >= 10 and 3 * len(set(words)) < n:
+    if n >= 10 and 3 * sum(len(set(words[i : i + STRETCH_WORDS])) for i in range(0, n, STRETCH_WORDS)) < n:
         return True
-    return NOTICE.search(line) is not None
+    return n <= MAX_NOTICE_WORDS and NOTICE.search(line) is not None
 
 
 def repeated_words(words: list[bytes]) -> int:

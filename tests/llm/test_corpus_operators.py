@@ -114,6 +114,15 @@ def test_line_rules(spark):
     assert (found["loud"].n_words, found["menu line"].n_symbols, found["blank"].word_chars) == (54, 5, 0)
 
 
+def test_long_prose_on_one_line_is_kept():
+    rng = random.Random(8)
+    say = lambda n: " ".join(rng.choice(WORDS) for _ in range(n))
+    prose = f"{say(4000)} changed its privacy policy {say(4000)}"
+    *_, kept, clean = line_rules.judge(prose)
+    assert kept and clean == prose
+    assert line_rules.line_fails("Read our privacy policy") and line_rules.line_fails("buy it now " * 400)
+
+
 def test_languages_of_mixed_and_odd_texts(spark):
     rng = random.Random(1)
     stems = {"aa": ["tan", "tok", "tir"], "bb": ["sul", "sef", "sog"]}
