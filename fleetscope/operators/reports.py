@@ -320,8 +320,10 @@ def hourly_aggregates(
     agg = df.groupBy("hour", "service_id", "cluster_id").agg(
         F.avg(F.col("cpu_utilization")).alias("avg_cpu"),
         F.max(F.col("cpu_utilization")).alias("max_cpu"),
+        cq.alias("_cq"),
         F.avg(F.col("memory_utilization")).alias("avg_memory"),
         F.max(F.col("memory_utilization")).alias("max_memory"),
+        mq.alias("_mq"),
         F.avg(F.col("network_utilization")).alias("avg_network"),
         F.max(F.col("network_utilization")).alias("max_network"),
         F.sum(F.col("cost")).alias("total_cost"),
