@@ -1,17 +1,17 @@
 """Document rates that bring a corpus to given shares of tokens per domain.
 
 A document belongs to every domain in part. A table of word weights, learned
-from labelled documents, gives those parts; least squares by projected gradient
-steps then finds how often to take each document so that the expected tokens of
-every domain meet their target. Everything runs as DataFrame operations, and the
-driver holds one number per domain and step.
+from labelled documents, gives those parts; least squares then finds how often to
+take each document so that the expected tokens of every domain meet their target.
+Everything runs as DataFrame operations, and the driver holds one number per pair
+of domains.
 """
 
 from __future__ import annotations
 
-import json
-from math import log, sqrt
+from math import log
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,9 +26,9 @@ WORD_BUCKETS = 1 << 16
 MAX_DOMAINS = 64
 #: Words of one text are not independent: a longer text counts as this many words of evidence.
 EVIDENCE_WORDS = 20
-#: Gradient steps at most; they end when the totals of all domains change by less than TOLERANCE.
+#: Steps end when the shares of all domains are within TOLERANCE of the solution; it is an error if STEPS do not suffice.
 STEPS = 60
-TOLERANCE = 1e-5
+TOLERANCE = 1e-8
 #: Weight of staying near one copy of each document, against missing a target.
 CLOSENESS = 1e-4
 
@@ -67,47 +67,52 @@ def domain_parts(docs: DataFrame, labelled: DataFrame, domains: list[str]) -> Da
     return scored.select("doc_id", "n_tokens", *(F.round(F.col("e")[i] / total, 3).alias(f"p{i}") for i in range(len(domains))))
 
 
-def _rates(misses: list[list[float]], step: float, momentum: float) -> Column:
-    """A document's ``rate`` after the steps taken so far, and the rate ``ahead`` to look from next.
-
-    Each step moves it by how far the totals missed their targets then, so the
-    parts of the document and the list of misses tell its rate.
-    """
-    past = F.from_json(F.lit(json.dumps(misses)), "array<array<double>>")
-
-    def moved(state: Column, miss: Column) -> Column:
-        parts = (F.col(f"p{i}") * miss[i] for i in range(len(misses[0])))
-        slope = sum(parts, F.lit(0.0)) + CLOSENESS * (state["ahead"] - 1)
-        rate = F.greatest(F.lit(0.0), state["ahead"] - step * slope)
-        return F.struct(rate.alias("rate"), (rate + momentum * (rate - state["rate"])).alias("ahead"))
-
-    return F.aggregate(past, F.struct(F.lit(1.0).alias("rate"), F.lit(1.0).alias("ahead")), moved)
+def _rate(misses: list[float]) -> Column:
+    """A document's rate, if the totals of the domains miss their targets by ``misses``."""
+    pull = sum((F.col(f"p{i}") * miss for i, miss in enumerate(misses)), F.lit(0.0))
+    return F.greatest(F.lit(0.0), 1 - pull / CLOSENESS)
 
 
 def _fitted_rates(alike: DataFrame, wanted: list[float], steps: int) -> Column:
-    """Least squares over documents by accelerated projected gradient steps.
+    """Least squares over documents, solved for the one miss of each domain that tells all rates.
 
-    A domain's share of the tokens bounds how strongly its total answers to a
-    step; the largest and the smallest share set the length of the steps.
+    The right misses are those that the rates they tell leave. They are the
+    minimum of a convex function with as many arguments as there are domains,
+    found by Newton's method. Its steps allow for the size of each domain, so rare
+    ones need no more of them.
     """
-    columns = [f"p{i}" for i in range(len(wanted))]
-    tokens, *now = alike.agg(F.sum("tokens"), *(F.sum(F.col("tokens") * F.col(c)) for c in columns)).first()
+    n = len(wanted)
+    parts, target = F.array(*(F.col(f"p{i}") for i in range(n))), np.array(wanted)
+    tokens = alike.agg(F.sum("tokens")).first()[0]
     if not tokens:
-        return F.struct(F.lit(1.0).alias("rate"))
-    shares = [total / tokens for total in now]
-    steep = max(shares) + CLOSENESS
-    flat = sqrt((min(s for s in shares if s > 0) + CLOSENESS) / steep)
-    how = 1 / steep, (1 - flat) / (1 + flat)
-    misses = [[share - target for share, target in zip(shares, wanted)]]
+        return F.lit(1.0)
+
+    def measured(misses: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """The function, its slope and its curvature."""
+        rated = alike.select(F.col("tokens") / tokens, _rate(misses.tolist()), parts, F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
+        rated = rated.toDF("share", "rate", "parts", "i").withColumn("own", F.col("share") * F.col("parts")[F.col("i")])
+        taken = (F.sum(F.when(F.col("rate") > 0, F.col("own") * F.col("parts")[j]).otherwise(0.0)) for j in range(n))
+        sums = rated.groupBy("i").agg(F.sum(F.col("own") * F.col("rate")), F.sum(F.col("share") * F.col("rate") ** 2), *taken)
+        _, totals, squares, *curves = np.array(sorted(map(tuple, sums.collect())), dtype=float).T
+        value = misses @ misses / 2 + misses @ target + CLOSENESS * squares[0] / 2
+        return value, misses + target - totals, np.eye(n) + np.array(curves) / CLOSENESS
+
+    misses = np.zeros(n)
+    value, slope, curvature = measured(misses)
+    move, length = -np.linalg.solve(curvature, slope), 1.0
     for _ in range(steps):
-        ahead = _rates(misses, *how)["ahead"]
-        totals = alike.select("tokens", *columns, ahead.alias("ahead")).agg(
-            *(F.sum(F.col("tokens") * F.col("ahead") * F.col(c)) for c in columns)
-        )
-        misses.append([total / tokens - target for total, target in zip(totals.first(), wanted)])
-        if max(abs(x - y) for x, y in zip(misses[-1], misses[-2])) < TOLERANCE:
-            break
-    return _rates(misses, *how)
+        if np.abs(slope).max() < TOLERANCE:
+            return _rate(misses.tolist())
+        ahead = misses + length * move
+        found = measured(ahead)
+        if found[0] > value + 1e-4 * length * (slope @ move) + 1e-13:
+            length /= 2
+            continue
+        misses, (value, slope, curvature) = ahead, found
+        move, length = -np.linalg.solve(curvature, slope), 1.0
+    if np.abs(slope).max() < TOLERANCE:
+        return _rate(misses.tolist())
+    raise RuntimeError(f"no rates found in {steps} steps; the totals of domains are still off by up to {np.abs(slope).max():.2g}")
 
 
 def mixing_rates(
@@ -121,7 +126,10 @@ def mixing_rates(
     ``n_tokens`` (words), ``parts`` (domain to part, to three decimals) and
     ``rate`` (0 or more; the corpus keeps its size). Rows with the same
     ``doc_id`` count as one document. Texts that are null or blank have no tokens
-    and the average parts. Without any labelled domain every rate is 1.
+    and the average parts. Without any labelled domain every rate is 1. Staying
+    near one copy of each document counts a little too, so very rare domains end
+    somewhat below their share. Raises ``RuntimeError`` if ``steps`` do not lead
+    to the solution.
     """
     labelled = labelled.where(F.col("domain").isin(list(weights)))
     known = {r["domain"]: r["count"] for r in labelled.groupBy("domain").count().collect()}
@@ -139,7 +147,7 @@ def mixing_rates(
     columns = [f"p{i}" for i in range(len(domains))]
     alike = stored(parts.groupBy(*columns).agg(F.sum("n_tokens").alias("tokens")), "alike-documents")
     wanted = [weights[d] / sum(weights[x] for x in domains) for d in domains]
-    rate = _fitted_rates(alike, wanted, steps)["rate"]
+    rate = _fitted_rates(alike, wanted, steps)
     named = F.create_map(*(x for d, c in zip(domains, columns) for x in (F.lit(d), F.col(c))))
     return parts.select("doc_id", "n_tokens", named.alias("parts"), rate.alias("rate"))
 

@@ -171,6 +171,19 @@ def test_rates_bring_domains_to_their_weights(spark):
     assert {r.rate for r in mixing.mixing_rates(docs, docs.limit(0), {"a": 1.0}).collect()} == {1.0}
 
 
+def test_rates_of_rare_domains_are_solved_to_the_end(spark):
+    """Four domains with 97, 2, 0.9 and 0.1 % of the tokens; the rarest is to get a tenth."""
+    rows = [(*(float(i == k) for k in range(4)), n) for i, n in enumerate([97_000, 2_000, 900, 100])]
+    alike = spark.createDataFrame(rows, "p0 double, p1 double, p2 double, p3 double, tokens long")
+    wanted = [0.4, 0.3, 0.2, 0.1]
+    rates = [r[0] for r in alike.orderBy("p3", "p2", "p1").select(mixing._fitted_rates(alike, wanted, mixing.STEPS)).collect()]
+    for rate, (*_, n), target in zip(rates, rows, wanted):
+        share = n / 100_000
+        assert rate == pytest.approx((target + mixing.CLOSENESS) / (share + mixing.CLOSENESS), rel=1e-3)
+    with pytest.raises(RuntimeError):
+        mixing._fitted_rates(alike, wanted, 0)
+
+
 def test_toxic_words_are_found_in_disguise(spark):
     """The labels and the insult, an invented word, are made up for the test."""
     rng = random.Random(3)
