@@ -9,7 +9,7 @@ of domains.
 
 from __future__ import annotations
 
-from math import log
+from math import ceil, log
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +19,7 @@ from fleetscope.llm.corpus import read_corpus, stored
 
 #: Shares of tokens wanted for each language edition.
 LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}
-#: Labelled documents that the word weights are learned from, about; all others are only scored.
+#: Labelled documents of each domain that the word weights are learned from, about; rarer domains give all they have.
 FIT_DOCUMENTS = 20_000
 #: Hashed words with a weight of their own. With at most MAX_DOMAINS the table has a fixed bound of 32 MB.
 WORD_BUCKETS = 1 << 16
@@ -52,10 +52,14 @@ def _weights(labelled: DataFrame, domains: list[str]) -> tuple[DataFrame, list[f
     return counts.select("bucket", *(w.alias(f"w{i}") for i, w in enumerate(weights))), floors
 
 
-def domain_parts(docs: DataFrame, labelled: DataFrame, domains: list[str]) -> DataFrame:
-    """Tokens of every document and the part ``p0``, ``p1``, ... of each domain in it."""
+def domain_parts(docs: DataFrame, labelled: DataFrame, sizes: dict[str, int]) -> DataFrame:
+    """Tokens of every document and the part ``p0``, ``p1``, ... of each domain in it.
+
+    ``sizes`` has the documents of each domain in the whole corpus, of which
+    ``labelled`` may hold a different part for each.
+    """
+    domains = sorted(sizes)
     weights, floors = _weights(labelled, domains)
-    sizes = {r["domain"]: r["count"] for r in labelled.groupBy("domain").count().collect()}
     scored = _words(docs, "doc_id").join(F.broadcast(weights), "bucket", "left").groupBy("doc_id")
     sums = (F.sum(F.coalesce(F.col(f"w{i}"), F.lit(floor))).alias(f"s{i}") for i, floor in enumerate(floors))
     scored = scored.agg(F.count("bucket").alias("n_tokens"), *sums)
@@ -122,7 +126,8 @@ def mixing_rates(
 
     ``docs`` has ``doc_id`` and ``text``; ``labelled`` has ``doc_id``, ``text``
     and ``domain``. ``weights`` names the wanted share of each domain, scaled to a
-    sum of 1 over those that have labelled documents. Returns ``doc_id``,
+    sum of 1 over those that have labelled documents. Word weights are learned from
+    about ``fit_documents`` of each domain. Returns ``doc_id``,
     ``n_tokens`` (words), ``parts`` (domain to part, to three decimals) and
     ``rate`` (0 or more; the corpus keeps its size). Rows with the same
     ``doc_id`` count as one document. Texts that are null or blank have no tokens
@@ -139,10 +144,9 @@ def mixing_rates(
     if not domains:
         plain = _words(docs, "doc_id").groupBy("doc_id").agg(F.count("bucket").alias("n_tokens"))
         return plain.withColumn("parts", F.lit(None).cast("map<string,double>")).withColumn("rate", F.lit(1.0))
-    share = min(1.0, fit_documents / sum(known.values()))
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    domains = sorted(r["domain"] for r in sample.select("domain").distinct().collect())
-    parts = stored(domain_parts(docs, sample, domains), "domain-parts")
+    below = F.create_map(*(F.lit(x) for d in domains for x in (d, ceil(min(1.0, fit_documents / known[d]) * 1_000_000))))
+    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < below[F.col("domain")])
+    parts = stored(domain_parts(docs, sample, known), "domain-parts")
 
     columns = [f"p{i}" for i in range(len(domains))]
     alike = stored(parts.groupBy(*columns).agg(F.sum("n_tokens").alias("tokens")), "alike-documents")

@@ -184,6 +184,15 @@ def test_rates_of_rare_domains_are_solved_to_the_end(spark):
         mixing._fitted_rates(alike, wanted, 0)
 
 
+def test_rare_domains_are_learned_from_all_their_documents(spark):
+    rng = random.Random(6)
+    rows = [(i, " ".join(rng.choice(WORDS[60:] if i < 3 else WORDS[:40]) for _ in range(50)), "b" if i < 3 else "a") for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    found = mixing.mixing_rates(docs, docs, {"a": 0.9, "b": 0.1}, fit_documents=20).collect()
+    assert all(r.parts[rows[r.doc_id][2]] > 0.9 for r in found)
+    assert sum(r.rate * r.parts["b"] for r in found) / 600 == pytest.approx(0.1, abs=0.01)
+
+
 def test_toxic_words_are_found_in_disguise(spark):
     """The labels and the insult, an invented word, are made up for the test."""
     rng = random.Random(3)
