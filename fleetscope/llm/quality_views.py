@@ -22,7 +22,7 @@ from fleetscope.llm.corpus import read_corpus, stored
 from fleetscope.llm.scale import chance, logistic_scale
 from fleetscope.llm.words import hashed_words, slices
 
-#: Labelled documents, and as many unlabelled ones, that the classifiers learn from, about; all documents are scored.
+#: Labelled documents that the classifiers learn from, about; beside them they learn from all unlabelled ones.
 FIT_DOCUMENTS = 20_000
 ROUNDS = 3
 #: How sure a classifier must be of a document to label it for the other.
@@ -76,6 +76,32 @@ def _features(batch: pa.RecordBatch) -> dict[str, tuple[np.ndarray, np.ndarray]]
     }
 
 
+def _found(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and, for each view, the buckets found in the document, two bytes each."""
+
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [batch.column("doc_id")]
+            for buckets, row in _features(batch).values():
+                data = buckets.astype("<u2").tobytes()
+                ends = 2 * np.cumsum(np.bincount(row, minlength=batch.num_rows))
+                columns.append(pa.array([data[a:b] for a, b in zip([0, *ends[:-1]], ends)], pa.binary()))
+            yield pa.record_batch(columns, names=["doc_id", *BUCKETS])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text", "lang", "source").mapInArrow(of_batches, f"doc_id {kind}, content binary, page binary")
+
+
+def _read_features(batch: pa.RecordBatch) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """What ``_features`` gave, from the columns of ``_found``."""
+    features = {}
+    for view in BUCKETS:
+        found = batch.column(view).to_pylist()
+        sizes = [len(x) // 2 for x in found]
+        features[view] = np.frombuffer(b"".join(found), "<u2").astype(np.int64), np.repeat(np.arange(len(found)), sizes)
+    return features
+
+
 @dataclass
 class Views:
     """Log-odds of every bucket and the scale of the evidence, for each view."""
@@ -102,7 +128,7 @@ def _count(learning: DataFrame, views: Views | None) -> Views:
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = {view: np.zeros(2 * n) for view, n in BUCKETS.items()}
         for batch in batches:
-            features, size = _features(batch), batch.num_rows
+            features, size = _read_features(batch), batch.num_rows
             known = batch.column("label").fill_null(-1).to_numpy(zero_copy_only=False)
             labels = {view: known for view in BUCKETS}
             if views:
@@ -134,7 +160,7 @@ def _scaled(learning: DataFrame, views: Views) -> Views:
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for view, x in views.evidence(_features(batch), batch.num_rows).items():
+            for view, x in views.evidence(_read_features(batch), batch.num_rows).items():
                 yield pa.record_batch([pa.array([view] * len(x), pa.string()), pa.array(x), batch.column("label")], names=["view", "x", "label"])
 
     held = learning.where("for_scale AND label IS NOT NULL").mapInArrow(of_batches, "view string, x double, label int")
@@ -147,26 +173,20 @@ def _scaled(learning: DataFrame, views: Views) -> Views:
     return views
 
 
-def _sample(docs: DataFrame, rows: int) -> DataFrame:
-    share = min(1.0, rows / max(1, docs.count()))
-    return docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-
-
 def learn_quality(docs: DataFrame, labels: DataFrame, rounds: int = ROUNDS, fit_documents: int = FIT_DOCUMENTS) -> Views:
     """Both classifiers after ``rounds`` of labelling documents for each other.
 
     ``docs`` has ``doc_id``, ``text``, ``lang`` and ``source``; ``labels`` has
-    ``doc_id`` and ``quality`` (1 good, 0 bad). A fifth of the labelled documents
-    only sets the scale of the classifiers. What the driver gathers is bounded by
-    the size of the tables.
+    ``doc_id`` and ``quality`` (1 good, 0 bad). About ``fit_documents`` labelled
+    documents are used, and a fifth of them only sets the scale of the classifiers.
+    All documents without a label can be labelled in each round. What the driver
+    gathers is bounded by the size of the tables.
     """
     label = labels.groupBy("doc_id").agg(F.max("quality").cast("int").alias("label")).dropna()
-    rows = docs.select("doc_id", "text", "lang", "source")
-    labelled = _sample(rows.select("doc_id").join(label, "doc_id"), fit_documents)
-    others = _sample(rows.select("doc_id").join(label, "doc_id", "left_anti"), fit_documents)
-    chosen = labelled.unionByName(others.withColumn("label", F.lit(None).cast("int"))).distinct()
+    share = min(1.0, fit_documents / max(1, docs.select("doc_id").join(label, "doc_id").count()))
+    used = F.col("label").isNull() | (F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     for_scale = F.col("label").isNotNull() & (F.pmod(F.xxhash64(F.lit("scale"), F.col("doc_id")), F.lit(5)) == 0)
-    learning = stored(rows.join(chosen, "doc_id").withColumn("for_scale", for_scale), "quality-learning")
+    learning = stored(_found(docs).join(label, "doc_id", "left").where(used).withColumn("for_scale", for_scale), "quality-learning")
     views = _count(learning, None)
     for _ in range(rounds):
         views = _count(learning, views)

@@ -3,12 +3,14 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from fleetscope.llm import languages, leaks, line_rules, mixing, quality_views, repeats, simhash, token_lengths, toxicity, url_lists
 from fleetscope.llm.components import connected
 from fleetscope.llm.corpus import set_up
+from fleetscope.llm.words import hashed_words
 
 WORDS = [a + b for a in "ba ce di fo gu ha ke li mo nu".split() for b in "ra se ti vo zu ma ne pi ko du".split()]
 
@@ -225,6 +227,21 @@ def test_quality_views_teach_each_other(spark):
     assert all(0 <= r.score <= 1 for r in quality_views.score_quality(odd, views).collect())
 
 
+def test_all_unlabelled_pages_can_teach(spark):
+    """Pages made up for the test; each has a word of its own, and good and bad ones differ in layout."""
+    rng = random.Random(8)
+    rows = []
+    for i in range(800):
+        words = [rng.choice(WORDS) for _ in range(60)] + [f"own{i}"]
+        rows.append((i, (" " if i % 2 else " | ").join(words), "xx", "s"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    labels = docs.where("doc_id < 200").selectExpr("doc_id", "doc_id % 2 AS quality")
+    odds = quality_views.learn_quality(docs, labels, rounds=1, fit_documents=200).odds["content"]
+    own, _ = hashed_words(pa.array([f"own{i}".encode() for i in range(200, 800)]))
+    unseen = Counter(odds.tolist()).most_common(1)[0][0]
+    assert sum(odds[int(h) % len(odds)] != unseen for h in own) > 550
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0).withColumns({"lang": F.lit("a"), "source": F.lit("s"), "domain": F.lit("a"), "toxic": F.lit(1), "item_id": F.lit(1)})
     assert simhash.near_duplicates(none).count() == repeats.cut_repeats(none).count() == line_rules.clean_by_line(none).count() == 0
