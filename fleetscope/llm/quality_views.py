@@ -52,7 +52,7 @@ def page_features(text: str, source: str | None, lang: str | None, echoes: float
         "marks": int(50 * sum(map(text.count, _MARKS)) / chars),
         "dividers": int(50 * sum(map(text.count, _DIVIDERS)) / chars),
         "digits": int(50 * sum(map(text.count, _DIGITS)) / chars),
-        "capitals": int(10 * sum(map(str.isupper, text[:: max(1, chars // 1000)])) / min(chars, 1000)),
+        "capitals": int(10 * sum(map(str.isupper, text)) / chars),
     }
     return [crc32(f"{name} {value}".encode()) % BUCKETS["page"] for name, value in figures.items()]
 

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from zlib import crc32
 
 import pyarrow as pa
 import pytest
@@ -227,6 +228,12 @@ def test_quality_views_teach_each_other(spark):
     assert all(0 <= r.score <= 1 for r in quality_views.score_quality(odd, views).collect())
 
 
+@pytest.mark.parametrize("pairs", [10, 950, 2000])
+def test_capitals_are_counted_in_the_whole_text(pairs):
+    half = crc32(b"capitals 5") % quality_views.BUCKETS["page"]
+    assert half in quality_views.page_features("aB" * pairs, None, None, 0.0)
+
+
 def test_all_unlabelled_pages_can_teach(spark):
     """Pages made up for the test; each has a word of its own, and good and bad ones differ in layout."""
     rng = random.Random(8)
