@@ -1,7 +1,9 @@
 """Round trips, feature assembly, recurrent gradients and held-out accuracy."""
 
+import datetime as dt
 import json
 import os
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -14,6 +16,7 @@ from fleetscope.plans import recurrent, training
 from fleetscope.plans.forecasting import fit_tree_forecaster
 from fleetscope.sources import ingest
 from fleetscope.sources.tables import read_table
+from fleetscope.streaming import scoring
 from tests.conftest import data_dir
 
 
@@ -109,6 +112,20 @@ def test_stream_scoring_forecasts_later_readings(spark, scratch):
     assert set(r["action"] for r in advice.collect()) <= {"SCALE UP", "SCALE DOWN"}
 
 
+def test_stream_scoring_looks_back_by_readings_not_days(spark, scratch, monkeypatch):
+    """Made-up readings of a series every third day; the stand-in model forecasts their mean."""
+    start = dt.datetime(2024, 1, 1)
+    rows = [(i, start + dt.timedelta(days=3 * i), "a", None, i / 400, 0.5, 0.5, 1.0, 0, start) for i in range(201)]
+    readings = spark.createDataFrame(rows, schemas.WORKLOAD_METRICS)
+    resent = readings.filter("reading_id = 150").withColumn("reading_id", F.lit(900).cast("long"))
+    ingest.merge_into(readings.filter("reading_id < 200").unionByName(resent), f"{scratch}/history", F.lit("earlier"))
+    readings.filter("reading_id = 200").write.parquet(f"{scratch}/landing")
+    model = SimpleNamespace(transform=lambda df: df.withColumn("prediction", F.col("cpu_mean_168")))
+    monkeypatch.setattr(scoring, "load_forecaster", lambda *_: (model, {"cpu_mean_168": 0.0}))
+    out = scoring.stream_scoring(spark, f"{scratch}/landing", "", f"{scratch}/history", f"{scratch}/out", f"{scratch}/checkpoint")
+    assert [r.predicted_cpu for r in out.collect()] == [pytest.approx(sum(range(32, 200)) / 168 / 400)]
+
+
 def test_csv_round_trip_and_parameterised_sql(spark, scratch):
     from fleetscope.sources import io
 
