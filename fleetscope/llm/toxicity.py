@@ -70,13 +70,13 @@ class ToxicWords:
     offset: float = 0.0
 
     def automaton(self) -> ahocorasick.Automaton:
+        """Finds each entry with its length, its weight as a whole word and that as a beginning, if it is one."""
         found = ahocorasick.Automaton()
-        for term, weight in self.weights.items():
-            stem = term.removesuffix(STEM)
-            if found.get(stem, (0, 0.0, True))[2]:
-                found.add_word(stem, (len(stem), weight, term != stem))
+        for stem in {term.removesuffix(STEM) for term in self.weights}:
+            begun = self.weights.get(stem + STEM)
+            found.add_word(stem, (len(stem), self.weights.get(stem, begun), begun))
         for phrase in self.exceptions:
-            found.add_word(phrase, (len(phrase), 0.0, False))
+            found.add_word(phrase, (len(phrase), 0.0, None))
         found.make_automaton()
         return found
 
@@ -91,10 +91,10 @@ def density(text: str, automaton: ahocorasick.Automaton) -> float:
     if not words or not len(automaton):
         return 0.0
     text, total, covered = folded(text), 0.0, []
-    for end, (size, weight, is_stem) in automaton.iter(text):
+    for end, (size, whole, begun) in automaton.iter(text):
         start = end - size + 1
-        ends = is_stem or end + 1 == len(text) or not text[end + 1].isalnum()
-        if ends and (start == 0 or not text[start - 1].isalnum()):
+        weight = whole if end + 1 == len(text) or not text[end + 1].isalnum() else begun
+        if weight is not None and (start == 0 or not text[start - 1].isalnum()):
             if covered and covered[-1][0] <= start and end <= covered[-1][1]:
                 continue
             while covered and covered[-1][0] >= start:

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from math import log1p
 from zlib import crc32
 
 import pyarrow as pa
@@ -228,6 +229,14 @@ def test_quality_views_teach_each_other(spark):
     assert all(0 <= r.score <= 1 for r in quality_views.score_quality(odd, views).collect())
 
 
+@pytest.mark.parametrize("weights", [{"grob": 5.0, "grob*": 3.0}, {"grob*": 3.0, "grob": 5.0}])
+def test_words_and_beginnings_spelled_alike_both_count(weights):
+    """The insult is an invented word."""
+    listed = toxicity.ToxicWords(weights, set()).automaton()
+    found = [toxicity.density(text, listed) for text in ("grob", "grobs", "agrob")]
+    assert found == [log1p(5000), log1p(3000), 0]
+
+
 @pytest.mark.parametrize("pairs", [10, 950, 2000])
 def test_capitals_are_counted_in_the_whole_text(pairs):
     half = crc32(b"capitals 5") % quality_views.BUCKETS["page"]
