@@ -31,10 +31,20 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near-duplicates."""
+    """Keep one row of each group of near-duplicates, that with the least id.
+
+    Rows without an id are compared like all others and kept if no row of their
+    group has one. Rows that share an id but not their text count as different
+    documents; of rows that share both, one can stay.
+    """
     set_up(spark)
-    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    groups = near_duplicates(docs.select(key.alias("doc_id"), "text"))
+    first = groups.where("doc_id <=> component_id").groupBy(F.col("doc_id").alias("key")).agg(F.count("*").alias("rows"))
+    first, keyed = stored(first, "first-of-groups"), docs.select(key.alias("key"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    once = keyed.join(first.where("rows = 1"), "key", "left_semi")
+    repeated = keyed.join(first.where("rows > 1"), "key", "left_semi").dropDuplicates(["key"])
+    return once.unionByName(repeated).select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

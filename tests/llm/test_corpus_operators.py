@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from fleetscope.llm import languages, leaks, line_rules, mixing, quality_views, repeats, simhash, token_lengths, toxicity, url_lists
 from fleetscope.llm.components import connected
 from fleetscope.llm.corpus import set_up
@@ -60,6 +61,16 @@ def test_near_duplicates_are_all_prints_within_two_bits(docs, texts, compared_pe
     assert {i: r.component_id for i, r in found.items()} == groups_of(near, prints)
 
 
+def test_one_row_of_each_group_stays(spark):
+    """Made-up rows with repeated and missing ids."""
+    rng = random.Random(12)
+    a, b, c, d = (" ".join(rng.choice(WORDS) for _ in range(80)) for _ in range(4))
+    rows = [(1, a), (1, a), (2, a), (None, a), (None, b), (None, b), (3, c), (3, d), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, a), (None, b), (3, c), (3, d), (None, None)])
+
+
 def test_near_links_hold_for_dense_prints(spark):
     prints = [(a << 40) | b for a in (0, 1, 3, 7) for b in (0, 1, 2, 3, 12, 15, 240)]
     rows = spark.createDataFrame([(p,) for p in prints], "fingerprint long")
