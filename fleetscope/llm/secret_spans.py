@@ -336,5 +336,5 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     by_pattern = F.filter("spans", lambda s: s["kind"] != TAGGED)
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{k}") for k in PATTERNS]
+    counts = [F.size(F.filter("spans", lambda s: s["kind"] == k)).cast("bigint").alias(f"n_{k}") for k in PATTERNS]
     return found.select("doc_id", *counts, F.sha2(spelled(by_pattern), 256).alias("base_sha256"), spelled(F.col("spans")).alias("spans"))

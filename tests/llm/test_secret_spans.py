@@ -112,6 +112,18 @@ def test_slope_is_that_of_the_likelihood():
             table[cell] += 1e-4
 
 
+def test_registered_form_counts_and_spells_out_spans(spark, docs, texts, scratch):
+    docs.select("doc_id", "text").write.parquet(f"{scratch}/documents.parquet")
+    rows = secret_spans.document_secrets(spark, scratch).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        known = plain_matches(texts[r.doc_id] or "")
+        assert (r.n_assign, r.n_access, r.n_hex) == tuple(sum(s[0] == kind for s in known) for kind in ("assign", "access", "hex"))
+        spelled = [f"{kind}:{start}:{end}" for kind, start, end in known]
+        assert r.base_sha256 == sha256(",".join(spelled).encode()).hexdigest()
+        assert [s for s in r.spans.split(",") if s and not s.startswith("tagged")] == spelled
+
+
 def test_without_secrets_nothing_is_tagged(spark, scratch):
     set_up(spark)
     rows = [(1, "plain words 12345 and more"), (2, None), (2, "")]
