@@ -177,16 +177,16 @@ def learn_quality(docs: DataFrame, labels: DataFrame, rounds: int = ROUNDS, fit_
     """Both classifiers after ``rounds`` of labelling documents for each other.
 
     ``docs`` has ``doc_id``, ``text``, ``lang`` and ``source``; ``labels`` has
-    ``doc_id`` and ``quality`` (1 good, 0 bad). About ``fit_documents`` labelled
-    documents are used, and a fifth of them only sets the scale of the classifiers.
-    All documents without a label can be labelled in each round. What the driver
-    gathers is bounded by the size of the tables.
+    ``doc_id`` and ``quality`` (1 good, 0 bad). About ``fit_documents`` labels
+    are used, and a fifth of them only sets the scale of the classifiers. All other
+    documents count as unlabelled, those with further labels too, and can be labelled
+    in each round. What the driver gathers is bounded by the size of the tables.
     """
     label = labels.groupBy("doc_id").agg(F.max("quality").cast("int").alias("label")).dropna()
-    share = min(1.0, fit_documents / max(1, docs.select("doc_id").join(label, "doc_id").count()))
-    used = F.col("label").isNull() | (F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    share = min(1.0, fit_documents / max(1, label.count()))
+    used = label.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     for_scale = F.col("label").isNotNull() & (F.pmod(F.xxhash64(F.lit("scale"), F.col("doc_id")), F.lit(5)) == 0)
-    learning = stored(_found(docs).join(label, "doc_id", "left").where(used).withColumn("for_scale", for_scale), "quality-learning")
+    learning = stored(_found(docs).join(F.broadcast(used), "doc_id", "left").withColumn("for_scale", for_scale), "quality-learning")
     views = _count(learning, None)
     for _ in range(rounds):
         views = _count(learning, views)
