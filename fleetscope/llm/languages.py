@@ -115,7 +115,8 @@ def predict_languages(docs: DataFrame, langs: list[str], table: np.ndarray) -> D
 
     Returns ``doc_id``, ``lang_pred`` (the language with the largest share),
     ``score`` (that share) and ``languages`` (every chosen language and its share,
-    largest first). A text that is null or has no letter is ``und`` with score 0,
+    largest first). A text too short for a trigram could be in any language, so all
+    have the same share. A text that is null or has no letter is ``und`` with score 0,
     and so is every text if there are no languages. Repeated rows stay repeated;
     other columns are not used.
     """
@@ -131,8 +132,10 @@ def predict_languages(docs: DataFrame, langs: list[str], table: np.ndarray) -> D
                 for i in range(len(texts)):
                     if lettered[first + i]:
                         own = weights[buckets[begins[i] : begins[i + 1]]]
-                        pieces = np.add.reduceat(own, np.arange(0, len(own), PIECE_BYTES)) if len(own) else np.zeros((1, len(langs)))
-                        share = proportions(pieces.astype(np.float64))
+                        if len(own):
+                            share = proportions(np.add.reduceat(own, np.arange(0, len(own), PIECE_BYTES)).astype(np.float64))
+                        else:
+                            share = np.full(len(langs), 1 / len(langs))
                         order = np.argsort(-share, kind="stable")
                         found[first + i] = [(langs[j], float(share[j])) for j in order if share[j] > 0]
             yield pa.record_batch(

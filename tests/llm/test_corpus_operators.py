@@ -254,8 +254,9 @@ def test_capitals_are_counted_in_the_whole_text(pairs):
     assert half in quality_views.page_features("aB" * pairs, None, None, 0.0)
 
 
-def test_all_unlabelled_pages_can_teach(spark):
-    """Pages made up for the test; each has a word of its own, and good and bad ones differ in layout."""
+@pytest.mark.parametrize("fit_documents, first_unlabelled", [(200, 200), (100, 0)])
+def test_all_unlabelled_pages_can_teach(spark, fit_documents, first_unlabelled):
+    """Labels that are not learned from leave their pages unlabelled. Pages made up for the test; each has a word of its own, and good and bad ones differ in layout."""
     rng = random.Random(8)
     rows = []
     for i in range(800):
@@ -263,10 +264,34 @@ def test_all_unlabelled_pages_can_teach(spark):
         rows.append((i, (" " if i % 2 else " | ").join(words), "xx", "s"))
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
     labels = docs.where("doc_id < 200").selectExpr("doc_id", "doc_id % 2 AS quality")
-    odds = quality_views.learn_quality(docs, labels, rounds=1, fit_documents=200).odds["content"]
-    own, _ = hashed_words(pa.array([f"own{i}".encode() for i in range(200, 800)]))
+    odds = quality_views.learn_quality(docs, labels, rounds=1, fit_documents=fit_documents).odds["content"]
+    own, _ = hashed_words(pa.array([f"own{i}".encode() for i in range(first_unlabelled, 800)]))
     unseen = Counter(odds.tolist()).most_common(1)[0][0]
-    assert sum(odds[int(h) % len(odds)] != unseen for h in own) > 550
+    assert sum(odds[int(h) % len(odds)] != unseen for h in own) > 0.9 * len(own)
+
+
+def test_long_runs_of_blanks_are_counted(spark):
+    blanks = "\n" * 1_000_000
+    texts = {1: blanks, 2: blanks + "word", 3: "word " + blanks + " word", 4: "word", 5: " word"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: r.n_tokens for r in token_lengths.count_tokens(docs).collect()}
+    encode = token_lengths.encoder(token_lengths.read_vocabulary())
+    assert found[4] == len(encode("word")) and found[5] == len(encode(" word"))
+    assert found[2] - found[1] in (1, 2) and found[3] - found[1] in (2, 3)
+    cut, token_lengths.LONG_BLANKS = token_lengths.LONG_BLANKS, 5
+    try:
+        for text in ("a" + " " * 9 + "b", "\n" * 7 + "b c", "a" + "\t" * 8, " " * 6, "a \n\n\n\n\n\n b" + " " * 5 + "!"):
+            assert token_lengths.count_of(text, encode, encode) == len(encode(text))
+    finally:
+        token_lengths.LONG_BLANKS = cut
+
+
+def test_a_text_without_evidence_is_an_even_guess(spark):
+    rows = [(1, "ba"), (2, None), (3, "12")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    langs, table = languages.learn_trigrams(spark.createDataFrame([("aa", "bara bara"), ("bb", "cede cede")], "lang string, text string"))
+    found = {r.doc_id: (r.lang_pred, r.score) for r in languages.predict_languages(docs, langs, table).collect()}
+    assert found == {1: ("aa", 0.5), 2: ("und", 0.0), 3: ("und", 0.0)}
 
 
 def test_empty_tables_give_empty_results(spark, docs):
