@@ -94,7 +94,8 @@ def near_links(prints: DataFrame, compared_per_key: int = COMPARED_PER_KEY) -> D
     left out instead, which needs no comparisons: links then run through one
     fingerprint of each set of equals, which joins the same components.
     """
-    keys = _one_wildcard_keys(prints)
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = _one_wildcard_keys(prints.repartition(tasks, "fingerprint"))
     sizes = keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     shared = stored(keys.join(sizes, "key"), "shared-keys")
     few = shared.where(F.col("size") <= compared_per_key)

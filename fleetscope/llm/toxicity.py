@@ -7,7 +7,7 @@ import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import exp, log1p
+from math import exp, log, log1p
 
 import ahocorasick
 import pyarrow as pa
@@ -20,11 +20,12 @@ from fleetscope.llm.scale import logistic_scale
 
 #: Labelled documents that words, exceptions and the scale are learned from, about.
 FIT_DOCUMENTS = 20_000
-MAX_TERMS = 2_000
+#: Words and exceptions that a list may have; it is an error if more are found.
+MAX_TERMS = 100_000
 #: A listed word is this much likelier in toxic documents, as a logarithm.
-LEAST_WEIGHT = 2.5
-#: Toxic documents that a listed word needs.
-LEAST_DOCUMENTS = 5
+LEAST_WEIGHT = 1.5
+#: Toxic documents that a listed word needs, beside being too rare in clean ones for chance.
+LEAST_DOCUMENTS = 3
 #: Letters of word beginnings that are learned beside whole words, for words that are inflected.
 STEM_LETTERS = range(3, 9)
 STEM = "*"
@@ -85,12 +86,16 @@ def density(text: str, automaton: ahocorasick.Automaton) -> float:
     """Weight of the listed words for the length of the text, on a logarithmic scale.
 
     Words and beginnings of words count where a word starts. A match inside a
-    longer one, such as an exception phrase, counts as the longer one does.
+    longer one, such as an exception phrase, counts as the longer one does. Whatever
+    stands between two words counts as one space.
     """
     words = len(text.split())
     if not words or not len(automaton):
         return 0.0
     text, total, covered = folded(text), 0.0, []
+    if next(automaton.iter(text), None) is None:
+        return 0.0
+    text = " ".join(_WORD.findall(text))
     for end, (size, whole, begun) in automaton.iter(text):
         start = end - size + 1
         weight = whole if end + 1 == len(text) or not text[end + 1].isalnum() else begun
@@ -105,7 +110,7 @@ def density(text: str, automaton: ahocorasick.Automaton) -> float:
 
 
 def _tally(docs: DataFrame, listed: set[str] | None) -> DataFrame:
-    """How often terms stand in toxic and in clean documents, and in how many toxic ones.
+    """In how many toxic and how many clean documents each term stands.
 
     Terms are all words and word beginnings or, if words are ``listed``, these
     with the word before them. Each task sums up what it reads.
@@ -113,32 +118,32 @@ def _tally(docs: DataFrame, listed: set[str] | None) -> DataFrame:
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            uses, documents = (Counter(), Counter()), Counter()
+            documents = Counter(), Counter()
             for text, toxic in zip(batch.column(0), batch.column(1).to_pylist()):
                 words = _WORD.findall(folded(text.as_py()))
                 if listed is None:
-                    found = Counter(words)
-                    for word, n in list(found.items()):
-                        for size in STEM_LETTERS:
-                            if size < len(word):
-                                found[word[:size] + STEM] += n
+                    found = set(words)
+                    found |= {word[:size] + STEM for word in found for size in STEM_LETTERS if size < len(word)}
                 else:
-                    found = Counter(f"{a} {b}" for a, b in zip(words, words[1:]) if b in listed)
-                uses[toxic].update(found)
-                if toxic:
-                    documents.update(found.keys())
-            terms = list(uses[0].keys() | uses[1].keys())
-            columns = [pa.array([counts[t] for t in terms], pa.int64()) for counts in (uses[1], uses[0], documents)]
-            yield pa.record_batch([pa.array(terms, pa.string()), *columns], names=["term", "toxic", "clean", "documents"])
+                    found = {f"{a} {b}" for a, b in zip(words, words[1:]) if b in listed}
+                documents[toxic].update(found)
+            terms = list(documents[0].keys() | documents[1].keys())
+            columns = [pa.array([counts[t] for t in terms], pa.int64()) for counts in (documents[1], documents[0])]
+            yield pa.record_batch([pa.array(terms, pa.string()), *columns], names=["term", "toxic", "clean"])
+
+    rows = docs.select("text", F.col("toxic").cast("int")).mapInArrow(of_batches, "term string, toxic bigint, clean bigint")
+    return rows.groupBy("term").agg(*(F.sum(c).alias(c) for c in ("toxic", "clean")))
+
 
-    rows = docs.select("text", F.col("toxic").cast("int")).mapInArrow(
-        of_batches, "term string, toxic bigint, clean bigint, documents bigint"
-    )
-    return rows.groupBy("term").agg(*(F.sum(c).alias(c) for c in ("toxic", "clean", "documents")))
+def _gathered(terms: DataFrame, max_terms: int) -> list[Row]:
+    found = terms.limit(max_terms + 1).collect()
+    if len(found) > max_terms:
+        raise ValueError(f"over {max_terms} terms to list; raise max_terms")
+    return found
 
 
 def _without_mere_beginnings(terms: list[Row]) -> dict[str, float]:
-    """Weights of the terms, without beginnings whose uses nearly all come from one longer term."""
+    """Weights of the terms, without beginnings whose documents nearly all have one longer term."""
     most: dict[str, int] = {}
     for row in terms:
         word = row["term"].removesuffix(STEM)
@@ -147,28 +152,30 @@ def _without_mere_beginnings(terms: list[Row]) -> dict[str, float]:
     return {r["term"]: r["weight"] for r in terms if most.get(r["term"], 0) < 0.8 * r["toxic"]}
 
 
-def learn_toxic_words(docs: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> ToxicWords:
+def learn_toxic_words(docs: DataFrame, fit_documents: int = FIT_DOCUMENTS, max_terms: int = MAX_TERMS) -> ToxicWords:
     """Word list, exceptions and scale from documents (``doc_id``, ``text``) labelled ``toxic`` 1 or 0.
 
-    Words and beginnings of words are listed if they are far more frequent in
-    toxic documents. A listed word that mostly stands in clean documents after a
+    Words and beginnings of words are listed if far more of the toxic documents have
+    them, more than chance could bring about among as many terms. A listed word that mostly stands in clean documents after a
     certain word makes an exception with it. Learns from about ``fit_documents``
     documents, chosen by a checksum of their ids. Without toxic or without clean
-    documents the list is empty.
+    documents the list is empty. Raises ``ValueError`` for more than ``max_terms`` words.
     """
     docs = docs.where("text IS NOT NULL AND toxic IN (0, 1)").select("doc_id", "text", "toxic")
     share = min(1.0, fit_documents / max(1, docs.count()))
     sample = stored(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)), "labelled-sample")
-    length = F.length("text")
-    in_toxic, in_clean = sample.agg(*(F.sum(F.when(F.col("toxic") == k, length)) for k in (1, 0))).first()
+    in_toxic, in_clean = sample.agg(*(F.count_if(F.col("toxic") == k) for k in (1, 0))).first()
     if not in_toxic or not in_clean:
         return ToxicWords({}, set(), offset=6.0 if in_toxic else -6.0)
-    weight = F.log((F.col("toxic") + 0.5) / in_toxic) - F.log((F.col("clean") + 0.5) / in_clean)
-    terms = _tally(sample, None).where(F.col("documents") >= LEAST_DOCUMENTS).withColumn("weight", weight)
-    terms = terms.where(F.col("weight") >= LEAST_WEIGHT).orderBy(F.desc(F.col("weight") * F.col("toxic")), "term").limit(MAX_TERMS)
-    weights = _without_mere_beginnings(terms.collect())
+    weight = F.log((F.col("toxic") + 0.5) / (in_toxic + 1)) - F.log((F.col("clean") + 0.5) / (in_clean + 1))
+    expected = (F.col("toxic") + F.col("clean")) / (in_toxic + in_clean)
+    surprise = sum(F.col(c) * F.log(F.greatest(F.col(c), F.lit(1)) / (expected * n)) for c, n in (("toxic", in_toxic), ("clean", in_clean)))
+    terms = stored(_tally(sample, None), "term-counts")
+    chance = log(max(1, terms.count()))
+    terms = terms.where(F.col("toxic") >= LEAST_DOCUMENTS).withColumn("weight", weight)
+    weights = _without_mere_beginnings(_gathered(terms.where((F.col("weight") >= LEAST_WEIGHT) & (surprise >= chance)), max_terms))
     phrases = _tally(sample, {w for w in weights if not w.endswith(STEM)}).where("clean >= 3 AND clean > 4 * toxic")
-    excused = phrases.orderBy(F.desc("clean"), "term").limit(MAX_TERMS).collect()
+    excused = _gathered(phrases, max_terms)
     words = ToxicWords(weights, {r["term"] for r in excused})
     level = F.round("density", 1).alias("x")
     levels = score_toxicity(sample, words, "toxic").groupBy(level).agg(F.sum("toxic").alias("t"), F.count("*").alias("n")).toPandas()

@@ -219,7 +219,10 @@ def test_toxic_words_are_found_in_disguise(spark):
     found = {r.doc_id: r.score for r in toxicity.score_toxicity(spark.createDataFrame(asked, "doc_id long, text string"), words).collect()}
     assert found[1] >= 0.3 and found[2] >= 0.3 and max(found[3], found[4], found[5]) < 0.3
     words.exceptions.add("bara grobzak")
-    assert toxicity.density("bara grobzak " + clean, words.automaton()) == 0
+    for between in (" ", "\n", ", ", "  - "):
+        assert toxicity.density(f"bara{between}grobzak {clean}", words.automaton()) == 0
+    with pytest.raises(ValueError):
+        toxicity.learn_toxic_words(spark.createDataFrame(rows, "doc_id long, text string, toxic int"), max_terms=0)
 
 
 def test_quality_views_teach_each_other(spark):
