@@ -2,11 +2,15 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before
 it kept. All but the last return the columns of ``docs``.
+
+Rows are told apart by their id and their text. So rows without an id, and different
+texts with one id, are separate documents in every stage; rows that are equal in both
+are treated alike.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.llm.corpus import read_corpus, set_up, side_packed, side_unpacked, stored
@@ -23,6 +27,11 @@ def _with_new_text(df: DataFrame, columns: list[str]) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in columns else docs
 
 
+def _row_key() -> Column:
+    """What tells a row from others; in the order of ids, rows without one last."""
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove failing lines, and documents that fail or lose too much text."""
     set_up(spark)
@@ -38,7 +47,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     documents; of rows that share both, one can stay.
     """
     set_up(spark)
-    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    key = _row_key()
     groups = near_duplicates(docs.select(key.alias("doc_id"), "text"))
     first = groups.where("doc_id <=> component_id").groupBy(F.col("doc_id").alias("key")).agg(F.count("*").alias("rows"))
     first, keyed = stored(first, "first-of-groups"), docs.select(key.alias("key"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
@@ -50,23 +59,29 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that stand earlier in the corpus; documents that lose all their words go."""
     set_up(spark)
-    cut = cut_repeats(side_packed(docs, "doc_id", "text")).where("n_removed = 0 OR n_removed < n_words")
+    others = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text"))
+    cut = cut_repeats(docs.select(_row_key().alias("doc_id"), "text", others.alias("others"))).where("n_removed = 0 OR n_removed < n_words")
     text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
-    return _with_new_text(cut.select("doc_id", text.alias("text"), "others"), docs.columns)
+    return _with_new_text(cut.select(text.alias("text"), "others"), docs.columns)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents that hold a benchmark item."""
-    leaks = find_leaks(docs, read_corpus(spark, sf_dir, "benchmark", "item_id", "text"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    key = F.concat_ws(":", "doc_id", F.xxhash64("text"))
+    leaks = find_leaks(docs.select(key.alias("doc_id"), "text"), read_corpus(spark, sf_dir, "benchmark", "item_id", "text"))
+    return docs.join(leaks.select(F.col("doc_id").alias("leaking")).distinct(), key == F.col("leaking"), "left_anti")
 
 
 def weigh_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add the rate at which to take each document, with its tokens and language parts."""
     set_up(spark)
-    labelled = docs.select("doc_id", "text", F.col("lang").alias("domain"))
-    rates = mixing_rates(docs, labelled, LANGUAGE_WEIGHTS)
-    return docs.drop(*(c for c in rates.columns if c != "doc_id")).join(rates, "doc_id")
+    keyed = docs.select(_row_key().alias("doc_id"), "text", F.col("lang").alias("domain"))
+    rates = mixing_rates(keyed, keyed, LANGUAGE_WEIGHTS).withColumnRenamed("doc_id", "key")
+    equal = keyed.groupBy(F.col("doc_id").alias("key")).agg(F.count("*").alias("rows")).where("rows > 1")
+    rates = rates.join(equal, "key", "left").withColumn("n_tokens", F.expr("n_tokens div coalesce(rows, 1)")).drop("rows")
+    results = [c for c in rates.columns if c != "key"]
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c not in results)).alias("row")
+    return docs.select(_row_key().alias("key"), row).join(rates, "key").select("row.*", *results)
 
 
 STAGES = [
