@@ -496,11 +496,9 @@ def fit_sequence_model(spark, root, cells=("lstm", "gru"), split_at=forecasting.
     out = out_dir or work_dir(spark, "sequence")
     earlier, _ = _pairs(spark, root, split_at)
     pairs = recurrent.split_pairs(earlier)
-    rows = []
-    for cell in cells:
-        cfg = recurrent.RNNConfig(cell=cell, **settings)
-        w, report = recurrent.fit_recurrent(pairs, cfg)
-        recurrent.save_weights(spark, w, cfg, f"{out}/{cell}")
+    rows, configs = [], [recurrent.RNNConfig(cell=cell, **settings) for cell in cells]
+    for cfg, (w, report) in zip(configs, recurrent.fit_side_by_side(pairs, configs)):
+        recurrent.save_weights(spark, w, cfg, f"{out}/{cfg.cell}")
         rows.append((report["cell"], report["train_loss"], report["val_loss"], int(report["epochs_trained"])))
     return spark.createDataFrame(rows, "cell string, train_loss double, val_loss double, epochs_trained int")
 

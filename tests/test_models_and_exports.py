@@ -206,7 +206,7 @@ def test_training_run_records_all_models_on_the_same_rows(spark, scratch):
         catalog.training_run(spark, root, require_valid=True)
     report = catalog.training_run(spark, root, scratch, {"maxDepth": 3}, {"hidden": 8, "epochs": 2}).first()
     evaluations = read_table(spark, scratch, "model_performance").collect()
-    assert {r["model_name"] for r in evaluations} == {"boosted_trees", "random_forest", "lstm", "gru"}
+    assert {r["model_name"] for r in evaluations} == {"xgboost", "random_forest", "lstm", "gru"}
     assert len({r["data_size"] for r in evaluations}) == 1 and len({r["id"] for r in evaluations}) == 4
     best = {r["family"]: r["model_name"] for r in catalog.select_best_model(spark, scratch).collect()}
     assert best["overall"] == report["best_model"] and not report["validation_passed"]
@@ -217,3 +217,24 @@ def test_columns_without_values_are_described(spark):
     raw = read_table(spark, data_dir("sf0.001"), "workload_metrics").withColumn("cost", F.lit(None).cast("double"))
     rows = {r["column"]: r for r in profiling.describe_metrics(raw).collect()}
     assert len(rows) == 5 and rows["cost"]["count"] == 0 and rows["cost"]["p50"] is None
+
+
+def test_registered_sequence_jobs_report_every_cell_and_score_every_later_pair(spark, scratch):
+    root = data_dir("sf0.001")
+    report = {r["cell"]: r for r in catalog.fit_sequence_model(spark, root, epochs=2, hidden=8, out_dir=f"{scratch}/fit").collect()}
+    assert set(report) == {"lstm", "gru"}
+    for cell, r in report.items():
+        assert 1 <= r["epochs_trained"] <= 2 and r["val_loss"] > 0 and r["train_loss"] > 0
+        assert recurrent.load_weights(spark, f"{scratch}/fit/{cell}")[1].hidden == 8
+    scored = catalog.score_sequences(spark, root, epochs=1, hidden=8, out_dir=f"{scratch}/score").collect()
+    later = catalog._pairs(spark, root, catalog.forecasting.SPLIT_AT)[1]
+    assert len(scored) == later.count() > 0 and all(r["prediction"] is not None for r in scored)
+
+
+def test_training_without_validation_pairs_keeps_the_last_weights(spark):
+    earlier, _ = catalog._pairs(spark, data_dir("sf0.001"), catalog.forecasting.SPLIT_AT)
+    cfg = recurrent.RNNConfig(cell="gru", hidden=4, epochs=2)
+    w, report = recurrent.fit_recurrent(earlier.withColumn("is_val", F.lit(False)), cfg)
+    assert report["epochs_trained"] == 2 and not np.allclose(w["Wo"], recurrent.init_weights(cfg)["Wo"])
+    _, report = recurrent.fit_recurrent(earlier.limit(0).withColumn("is_val", F.lit(False)), cfg)
+    assert report["epochs_trained"] == 0
