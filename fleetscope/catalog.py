@@ -20,6 +20,7 @@ from fleetscope.operators import (
     evaluation,
     features,
     imbalance,
+    incidents,
     monitoring,
     profiling,
     reports,
@@ -43,6 +44,27 @@ def _pred(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "predictions")
 
 
+# -------------------------------------------------------------- incidents
+def high_cpu_incidents(spark, root, **kw):
+    return incidents.high_cpu_incidents(_wm(spark, root), _pred(spark, root), **kw)
+
+
+def advice_outcomes(spark, root, **kw):
+    return incidents.advice_outcomes(_wm(spark, root), read_table(spark, root, "recommendations"), **kw)
+
+
+def cost_anomalies(spark, root, **kw):
+    return incidents.cost_anomalies(_wm(spark, root), **kw)
+
+
+def forecast_coverage(spark, root):
+    return incidents.forecast_coverage(_wm(spark, root), _pred(spark, root))
+
+
+def retraining_check(spark, root, **kw):
+    return incidents.retraining_check(_wm(spark, root), _pred(spark, root), **kw)
+
+
 # ---------------------------------------------------------------- reports
 def hourly_metrics(spark, root, **kw):
     return reports.hourly_metrics(_wm(spark, root), **kw)

@@ -14,6 +14,7 @@ SQL_MODULES = (
     "fleetscope.operators.reports_sql",
     "fleetscope.operators.profiling_sql",
     "fleetscope.operators.features_sql",
+    "fleetscope.operators.incidents_sql",
     "fleetscope.operators.evaluation_sql",
     "fleetscope.operators.monitoring_sql",
     "fleetscope.operators.dashboard_sql",

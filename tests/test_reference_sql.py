@@ -19,7 +19,8 @@ def test_matches_reference(spark, name):
 ODD = ["hourly_metrics", "daily_summary", "cost_opportunities", "cost_optimization_potential", "fill_missing", "rolling_features", "ingest_telemetry",
        "upsert_readings", "dataset_summary", "missing_profile", "box_stats", "point_in_time_join",
        "metric_log_summary", "model_drift_alerts", "time_lag_features", "time_rolling_features", "stream_cluster_features",
-       "detect_drift", "classification_metrics", "enforce_constraints", "histograms"]
+       "detect_drift", "classification_metrics", "enforce_constraints", "histograms", "high_cpu_incidents", "advice_outcomes",
+       "cost_anomalies", "forecast_coverage", "retraining_check"]
 
 
 @pytest.mark.parametrize("name", ODD)
