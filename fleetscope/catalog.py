@@ -25,6 +25,7 @@ from fleetscope.operators import (
     profiling,
     reports,
     retrieval,
+    summaries,
 )
 from fleetscope.operators.readings import current_readings, labelled_vectors, scored_readings
 from fleetscope.plans import forecasting, jobs, recurrent, training
@@ -65,6 +66,13 @@ def retraining_check(spark, root, **kw):
     return incidents.retraining_check(_wm(spark, root), _pred(spark, root), **kw)
 
 
+def usage_percentiles(spark, root, start=None, end=None, out_dir=None):
+    """Store a summary per service and hour, then answer the span from the summaries alone."""
+    path = f"{out_dir or work_dir(spark, 'usage-summaries')}/summaries"
+    summaries.hourly_summaries(_cur(spark, root)).write.mode("overwrite").parquet(path)
+    return summaries.usage_percentiles(spark.read.parquet(path), start, end)
+
+
 # ---------------------------------------------------------------- reports
 def hourly_metrics(spark, root, **kw):
     return reports.hourly_metrics(_wm(spark, root), **kw)

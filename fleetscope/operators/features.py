@@ -89,10 +89,13 @@ def fill_missing(readings: DataFrame, cols: Sequence[str] = METRICS,
         *[F.coalesce(F.col(c), F.col(f"_f_{c}"), F.col(f"_in_{c}"), F.col(f"_r_{c}"), F.col(f"_back_{c}"))
           .alias(c) if c in cols else F.col(c) for c in readings.columns]
     )
-    # Each mean is a scalar subquery: computed once, then applied as a constant.
-    return filled.withColumns(
-        {c: F.coalesce(F.col(c), filled.agg(F.avg(c)).scalar()) for c in cols}
-    )
+    return _with_means(filled, cols)
+
+
+def _with_means(filled: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Nulls that are left as the mean of their column; one aggregate gives all means."""
+    means = filled.agg(F.struct(*[F.avg(c).alias(c) for c in cols])).scalar()
+    return filled.withColumns({c: F.coalesce(F.col(c), means[c]) for c in cols})
 
 
 def _fill_whole_series(readings: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -103,7 +106,7 @@ def _fill_whole_series(readings: DataFrame, cols: Sequence[str]) -> DataFrame:
     filled = readings.withColumns(
         {c: F.coalesce(F.col(c), F.last(c, ignorenulls=True).over(fwd)) for c in cols}
     ).withColumns({c: F.coalesce(F.col(c), F.last(c, ignorenulls=True).over(bwd)) for c in cols})
-    return filled.withColumns({c: F.coalesce(F.col(c), filled.agg(F.avg(c)).scalar()) for c in cols})
+    return _with_means(filled, cols)
 
 
 def temporal_features(df: DataFrame) -> DataFrame:

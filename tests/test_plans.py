@@ -35,3 +35,10 @@ def test_reading_columns_are_pruned(spark):
     scan_columns = scan[: scan.find("]")]
     assert "cpu_utilization" in scan_columns
     assert "network_utilization" not in scan_columns
+
+
+def test_all_means_of_a_fill_come_from_one_aggregate(spark):
+    filled = catalog.fill_missing(spark, data_dir("sf0.001"))
+    filled.collect()
+    final = _plan(filled).split("== Initial Plan ==")[0]
+    assert final.count("ReusedSubquery") == 2
