@@ -1,8 +1,8 @@
 """Judge web captures by the block lists that were in force when they were fetched.
 
 A dated list entry holds from its date until the next one for the same address.
-A capture asks for every address that covers it, and joins the entries in force
-at its time. All of it is DataFrame operations.
+A capture asks for every address that covers it, and an as-of join gives it the last
+interval of each that began by its time. All of it is DataFrame operations.
 """
 
 from __future__ import annotations
@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Captures and intervals of one address are put in order for so many seconds at a time.
+SPAN_SECONDS = 86_400
+
 
 def _address_parts(url: Column) -> tuple[Column, Column]:
     """Host in small letters without port, login or leading ``www.``, and path without query or fragment."""
@@ -51,6 +54,28 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     return spans.select("address", F.col("dated").alias("listed_from"), "listed_until")
 
 
+def _last_begun(asked: DataFrame, intervals: DataFrame) -> DataFrame:
+    """An as-of join: each of the ``asked`` with the last interval of its address that began by ``fetched_at``.
+
+    Captures and intervals of an address are put in order together, and each interval is
+    carried forward to the captures after it. That happens within spans of time, so an
+    address that very many captures share is dealt over many tasks; only the last interval
+    of each span goes on to later ones.
+    """
+    interval = F.struct("listed_from", "listed_until").alias("interval")
+    span = F.floor(F.unix_seconds("at") / SPAN_SECONDS)
+    listed = asked.join(intervals.select("address").distinct(), "address", "left_semi")
+    begun = intervals.select("address", F.col("listed_from").alias("at"), interval)
+    rows = listed.withColumn("at", F.col("fetched_at")).unionByName(begun, allowMissingColumns=True).withColumn("span", span)
+    inside = Window.partitionBy("address", "span").orderBy("at", F.col("fetched_at").isNotNull())
+    spans = rows.groupBy("address", "span").agg(F.max("interval").alias("newest"))
+    earlier = Window.partitionBy("address").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.select("address", "span", F.last("newest", ignorenulls=True).over(earlier).alias("carried"))
+    found = rows.withColumn("last", F.last("interval", ignorenulls=True).over(inside)).where("fetched_at IS NOT NULL")
+    found = found.join(spans, ["address", "span"]).withColumn("last", F.coalesce("last", "carried"))
+    return found.select("url", "fetched_at", "address", "last.listed_from", "last.listed_until")
+
+
 def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """Whether each capture was on the list when it was fetched.
 
@@ -65,10 +90,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     rows = captures.select("page_id", "url", "fetched_at")
     asked = rows.select("url", "fetched_at").dropna().distinct()
     asked = asked.select("url", "fetched_at", F.explode(covering_addresses(F.col("url"))).alias("address"))
-    in_force = (F.col("listed_from") <= F.col("fetched_at")) & (
-        F.col("listed_until").isNull() | (F.col("fetched_at") < F.col("listed_until"))
-    )
-    found = asked.join(validity_intervals(entries), "address").where(in_force).groupBy("url", "fetched_at")
+    in_force = F.col("listed_from").isNotNull() & (F.col("listed_until").isNull() | (F.col("fetched_at") < F.col("listed_until")))
+    found = _last_begun(asked, validity_intervals(entries)).where(in_force).groupBy("url", "fetched_at")
     longest = F.max(F.struct(F.length("address").alias("size"), "address", "listed_from")).alias("longest")
     verdicts = found.agg(F.count("*").alias("n_entries"), longest)
     return rows.join(verdicts, ["url", "fetched_at"], "left").select(

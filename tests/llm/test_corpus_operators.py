@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from datetime import datetime, timedelta
 from math import log1p
 from zlib import crc32
 
@@ -306,3 +307,34 @@ def test_empty_tables_give_empty_results(spark, docs):
     assert languages.predict_languages(none, *languages.learn_trigrams(none)).count() == 0
     views = quality_views.learn_quality(none, none.select("doc_id", F.lit(1).alias("quality")))
     assert quality_views.score_quality(none, views).count() == 0
+
+
+def test_captures_meet_the_list_of_their_time(spark):
+    """Made-up hosts, captures and list entries against a plain search through all entries."""
+    rng = random.Random(11)
+    day = lambda n: datetime(2024, 1, 1) + timedelta(hours=n)
+    hosts = ["a.test", "b.a.test", "c.test", "d.test"]
+    entries = [(rng.choice([*hosts, "c.test/x"]), rng.random() < 0.6, day(rng.randrange(900))) for _ in range(60)]
+    entries += [("a.test", None, day(1)), (None, True, day(1)), ("d.test", True, None)]
+    captures = [(i, f"https://{rng.choice(hosts)}/{rng.choice('xy')}/p", day(rng.randrange(1000))) for i in range(300)]
+    captures += [captures[0], (900, None, day(5)), (901, "https://a.test/", None), (902, "", day(5))]
+    frames = (
+        spark.createDataFrame(captures, "page_id long, url string, fetched_at timestamp"),
+        spark.createDataFrame(entries, "address string, listed boolean, dated timestamp"),
+    )
+    found = Counter((r.page_id, r.blocked, r.n_entries, r.address, r.listed_from) for r in url_lists.judge_captures(*frames).collect())
+
+    def plain(page, url, at):
+        hits = []
+        for address in {a for a, listed, dated in entries if a and url and at}:
+            host, _, path = url.removeprefix("https://").partition("/")
+            covers = f"{host}/{path}".startswith(address + "/") if "/" in address else f".{host}".endswith("." + address)
+            past = [(dated, listed) for a, listed, dated in entries if a == address and None not in (listed, dated) and dated <= at]
+            if covers and past and max(past)[1]:
+                hits.append((len(address), address, max(past)[0]))
+        return (page, bool(hits), len(hits), *(max(hits)[1:] if hits else (None, None)))
+
+    assert found == Counter(plain(*c) for c in captures)
+    none = url_lists.judge_captures(frames[0], frames[1].limit(0))
+    assert none.where("blocked").count() == 0 and none.count() == len(captures)
+    assert url_lists.judge_captures(frames[0].limit(0), frames[1]).count() == 0
