@@ -66,7 +66,8 @@ def _last_begun(asked: DataFrame, intervals: DataFrame) -> DataFrame:
     span = F.floor(F.unix_seconds("at") / SPAN_SECONDS)
     listed = asked.join(intervals.select("address").distinct(), "address", "left_semi")
     begun = intervals.select("address", F.col("listed_from").alias("at"), interval)
-    rows = listed.withColumn("at", F.col("fetched_at")).unionByName(begun, allowMissingColumns=True).withColumn("span", span)
+    rows = listed.withColumn("at", F.col("fetched_at")).unionByName(begun, allowMissingColumns=True)
+    rows = rows.withColumn("span", span).repartition("address", "span")
     inside = Window.partitionBy("address", "span").orderBy("at", F.col("fetched_at").isNotNull())
     spans = rows.groupBy("address", "span").agg(F.max("interval").alias("newest"))
     earlier = Window.partitionBy("address").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
