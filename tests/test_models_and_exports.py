@@ -7,6 +7,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fleetscope import catalog, schemas
@@ -126,6 +127,40 @@ def test_stream_scoring_looks_back_by_readings_not_days(spark, scratch, monkeypa
     assert [r.predicted_cpu for r in out.collect()] == [pytest.approx(sum(range(32, 200)) / 168 / 400)]
 
 
+def test_batches_read_the_history_only_for_readings_that_come_very_late(spark, scratch, monkeypatch):
+    """Made-up hourly readings in one batch each; the stand-in model forecasts the mean of the last three."""
+    start = dt.datetime(2024, 1, 1)
+    rows = [(i, start + dt.timedelta(hours=i), "a", "c", i / 40, 0.5, 0.5, 1.0, 0, start + dt.timedelta(hours=i)) for i in range(20)]
+    readings = spark.createDataFrame(rows, schemas.WORKLOAD_METRICS)
+    ingest.merge_into(readings.filter("reading_id < 10 AND reading_id <> 4"), f"{scratch}/history", F.lit("earlier"))
+    looked_up = []
+    read_last = ingest.read_last_readings
+    monkeypatch.setattr(ingest, "read_last_readings", lambda *a: (looked_up.append(a[2]), read_last(*a))[1])
+    model = SimpleNamespace(transform=lambda df: df.withColumn("prediction", F.col("cpu_mean_168")))
+    monkeypatch.setattr(scoring, "load_forecaster", lambda *_: (model, {"cpu_mean_168": 0.0}))
+    monkeypatch.setattr(scoring, "LOOKBACK", 3)
+    monkeypatch.setattr(scoring, "history_features", lambda df: df.withColumn("cpu_mean_168", F.avg("cpu_utilization").over(
+        Window.partitionBy("service_id", "cluster_id").orderBy("timestamp").rowsBetween(-3, -1))))
+
+    def arrive(*ids):
+        readings.filter(F.col("reading_id").isin(*ids)).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+        looked_up.clear()
+        out = scoring.stream_scoring(spark, f"{scratch}/landing", "", f"{scratch}/history", f"{scratch}/out", f"{scratch}/checkpoint")
+        return {r.timestamp: r.predicted_cpu for r in out.collect()}, [x for x in looked_up if x is not None]
+
+    def mean(*ids):
+        return pytest.approx(sum(ids) / len(ids) / 40)
+
+    for i in (10, 11, 13):
+        found, late = arrive(i)
+        assert not late
+    assert found[rows[11][1]] == mean(8, 9, 10) and found[rows[13][1]] == mean(9, 10, 11)
+    found, late = arrive(12)  # a little late: the state still reaches back far enough
+    assert not late and found[rows[12][1]] == mean(9, 10, 11)
+    found, late = arrive(4, 14)  # ten hours late
+    assert len(late) == 1 and found[rows[4][1]] == mean(1, 2, 3) and found[rows[14][1]] == mean(11, 12, 13)
+
+
 def test_csv_round_trip_and_parameterised_sql(spark, scratch):
     from fleetscope.sources import io
 
