@@ -467,6 +467,20 @@ def batch_forecast(spark, root, model_path=None, out_dir=None):
     return forecasting.batch_forecast(readings, model_path, f"{out}/predictions", f"{out}/rejected_predictions")
 
 
+def score_saved_models(spark, root, model_path=None, out_dir=None):
+    """Add cpu, memory and network forecasts for all later readings to the predictions table.
+
+    They come from the forecaster saved at ``model_path``, or from one fitted on earlier readings first.
+    """
+    out = out_dir or work_dir(spark, "saved-forecasts")
+    readings = _cur(spark, root)
+    if model_path is None:
+        model_path = f"{out}/model"
+        forecasting.fit_tree_forecaster(readings, "boosted_trees", model_path, measures=list(forecasting.MEASURES))
+    read_table(spark, root, "predictions").write.mode("append").parquet(f"{out}/predictions")
+    return forecasting.add_saved_forecasts(readings, model_path, f"{out}/predictions")
+
+
 def train_forecaster(spark, root, model_type="boosted_trees", out_dir=None):
     out = out_dir or work_dir(spark, "forecaster")
     report = training.train_forecaster(_cur(spark, root), model_type, f"{out}/model")

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fleetscope import schemas
@@ -140,8 +141,6 @@ def test_batch_forecast_beats_repeating_last_value(spark, scratch):
     cut = dt.datetime(2024, 3, 11, tzinfo=dt.timezone.utc)
     assert out.filter(F.col("timestamp") < F.lit(cut)).count() == 0
     assert out.filter((F.col("predicted_cpu") < 0) | (F.col("predicted_cpu") > 1)).count() == 0
-    from pyspark.sql import Window
-
     w = Window.partitionBy("service_id", "cluster_id").orderBy("timestamp").rowsBetween(
         Window.unboundedPreceding, -1)
     train_mean = cur.filter(F.col("timestamp") < F.lit(cut)).agg(F.avg("cpu_utilization")).first()[0]
@@ -155,6 +154,33 @@ def test_batch_forecast_beats_repeating_last_value(spark, scratch):
     assert mae <= 0.9 * base
 
 
+def test_saved_models_forecast_every_storable_reading(spark, scratch):
+    root = data_dir("sf0.01")
+    cut = F.lit(dt.datetime(2024, 3, 11, tzinfo=dt.timezone.utc))
+    key = ["timestamp", "service_id", "cluster_id"]
+    added = catalog.score_saved_models(spark, root, out_dir=scratch).cache()
+    cur = current_readings(read_table(spark, root, "workload_metrics"))
+    want = cur.filter((F.col("timestamp") >= cut) & F.col("cluster_id").isNotNull()
+                      & (F.length("service_id") <= 50) & (F.length("cluster_id") <= 50))
+    assert added.select(*key).exceptAll(want.select(*key)).isEmpty() and want.select(*key).exceptAll(added.select(*key)).isEmpty()
+    assert added.filter("NOT (predicted_cpu BETWEEN 0 AND 1 AND predicted_memory BETWEEN 0 AND 1 AND predicted_network BETWEEN 0 AND 100)").isEmpty()
+    before = read_table(spark, root, "predictions")
+    stored = spark.read.parquet(f"{scratch}/predictions")
+    assert stored.count() == before.count() + added.count() and added.join(before, "id").isEmpty()
+    assert added.select("id").distinct().count() == added.count()
+    w = Window.partitionBy("service_id", "cluster_id").orderBy("timestamp").rowsBetween(Window.unboundedPreceding, -1)
+    for measure in ("cpu", "memory", "network"):
+        actual = f"{measure}_utilization"
+        mean = cur.filter(F.col("timestamp") < cut).agg(F.avg(actual)).first()[0]
+        naive = cur.withColumn("prev", F.coalesce(F.last(actual, True).over(w), F.lit(mean)))
+        mae, base = added.join(naive, key).agg(F.avg(F.abs(F.col(actual) - F.col(f"predicted_{measure}"))),
+                                               F.avg(F.abs(F.col(actual) - F.col("prev")))).first()
+        assert mae <= 0.9 * base, measure
+    columns = [*key, "predicted_cpu", "predicted_memory", "predicted_network"]
+    again = catalog.score_saved_models(spark, root, model_path=f"{scratch}/model", out_dir=f"{scratch}/again")
+    assert again.select(*columns).exceptAll(added.select(*columns)).isEmpty()
+
+
 @pytest.mark.parametrize("use_smote", [False, True])
 def test_weighted_classifier_quality(spark, scratch, use_smote):
     r = catalog.fit_imbalanced(spark, data_dir("sf0.01"), use_smote=use_smote, out_dir=scratch).first()
