@@ -413,6 +413,13 @@ def upsert_readings(spark, root, out_dir=None):
     return ingest.upsert_report(_wm(spark, root))
 
 
+def compact_readings(spark, root, open_from="2024-03-01T00:00:00+00:00", out_dir=None):
+    """Merge all ingest days into the stored table, then rewrite its closed months without superseded rows."""
+    out = out_dir or work_dir(spark, "compaction")
+    ingest.merge_batches(_wm(spark, root), f"{out}/workload_metrics")
+    return ingest.compact_months(spark, f"{out}/workload_metrics", functions_columns.instant(open_from))
+
+
 def load_predictions(spark, root, out_dir=None):
     kept, rejected = ingest.load_predictions(_pred(spark, root))
     out = out_dir or work_dir(spark, "predictions")

@@ -100,3 +100,18 @@ SELECT DISTINCT event_id, kind, timezone('UTC', "timestamp") AS timestamp, model
        cpu_utilization, memory_utilization, cost_savings
 FROM monitor_events
 """
+
+COMPACT_READINGS_SQL = """
+WITH accepted AS (
+  SELECT *, row_number() OVER (PARTITION BY timestamp, service_id, cluster_id
+                               ORDER BY ingested_at DESC NULLS LAST, reading_id DESC) AS version
+  FROM workload_metrics
+  WHERE timestamp IS NOT NULL AND length(service_id) <= 50 AND length(cluster_id) <= 50
+    AND NOT isnan(coalesce(cost, 'nan')) AND NOT isnan(coalesce(cpu_utilization, 'nan'))
+    AND NOT isnan(coalesce(memory_utilization, 'nan')) AND NOT isnan(coalesce(network_utilization, 'nan'))
+)
+SELECT CAST(date_trunc('month', timestamp) AS DATE) AS month, count(*) AS rows_before,
+       count(*) FILTER (WHERE version = 1 OR timestamp >= TIMESTAMPTZ '2024-03-01 00:00:00+00') AS rows_after,
+       sum(cost) FILTER (WHERE version = 1) AS current_cost
+FROM accepted GROUP BY 1
+"""

@@ -77,6 +77,43 @@ def test_interrupted_merge_is_made_good_by_the_next_run(spark, scratch):
     assert stored.exceptAll(want).count() == 0 and want.exceptAll(stored).count() == 0
 
 
+def test_stopped_compaction_loses_nothing_and_is_finished_by_the_next(spark, scratch, monkeypatch):
+    raw = read_table(spark, data_dir("sf0.001"), "workload_metrics")
+    table, cut = f"{scratch}/readings", F.lit("2024-03-01").cast("timestamp")
+    days = ingest.merge_batches(raw, table, stop_after=60)
+    # The next day was stored in part when its merge stopped, so it is not recorded.
+    day = raw.filter(F.date_format("ingested_at", "yyyy-MM-dd") > days[-1]).agg(F.min(F.date_format("ingested_at", "yyyy-MM-dd"))).first()[0]
+    of_day = raw.filter(F.date_format("ingested_at", "yyyy-MM-dd") == day)
+    ingest.merge_into(ingest.split_readings(of_day.filter("reading_id % 2 = 0"))[0], table, F.lit(day))
+    current = ingest.read_stored_readings(spark, table).checkpoint()
+
+    def unchanged(want):
+        found = ingest.read_stored_readings(spark, table)
+        return found.exceptAll(want).isEmpty() and want.exceptAll(found).isEmpty()
+
+    merge_into = ingest.merge_into
+
+    def stop_after_writing(*args):
+        merge_into(*args)
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(ingest, "merge_into", stop_after_writing)
+    with pytest.raises(KeyboardInterrupt):
+        ingest.compact_months(spark, table, cut)
+    monkeypatch.setattr(ingest, "merge_into", merge_into)
+    assert unchanged(current)
+    first = ingest.compact_months(spark, table, cut).collect()
+    assert unchanged(current) and any(r.rows_after < r.rows_before for r in first)
+    files = sorted(ingest._stored_rows(spark, table).inputFiles())
+    again = ingest.compact_months(spark, table, cut).collect()
+    assert {r.month: r.rows_after for r in first} == {r.month: r.rows_before for r in again} == {r.month: r.rows_after for r in again}
+    assert files == sorted(ingest._stored_rows(spark, table).inputFiles())
+    ingest.merge_batches(raw, table)  # later corrections of closed months, and the rest of the stopped day
+    assert unchanged(ingest.ingest_telemetry(raw)[0])
+    ingest.compact_months(spark, table, cut).collect()
+    assert unchanged(ingest.ingest_telemetry(raw)[0])
+
+
 def test_valid_advice_is_stored_and_the_rest_quarantined(spark, scratch):
     root = data_dir("sf0.01")
     report = catalog.enforce_constraints(spark, root, out_dir=scratch)

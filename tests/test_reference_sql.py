@@ -20,7 +20,7 @@ ODD = ["hourly_metrics", "daily_summary", "cost_opportunities", "cost_optimizati
        "upsert_readings", "dataset_summary", "missing_profile", "box_stats", "point_in_time_join",
        "metric_log_summary", "model_drift_alerts", "time_lag_features", "time_rolling_features", "stream_cluster_features",
        "detect_drift", "classification_metrics", "enforce_constraints", "histograms", "high_cpu_incidents", "advice_outcomes",
-       "cost_anomalies", "forecast_coverage", "retraining_check"]
+       "cost_anomalies", "forecast_coverage", "retraining_check", "compact_readings"]
 
 
 @pytest.mark.parametrize("name", ODD)
