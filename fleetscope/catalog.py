@@ -582,5 +582,14 @@ def training_run(spark, root, out_dir=None, tabular_params=None, sequence_settin
                              sequence_settings=sequence_settings, require_valid=require_valid)
 
 
+def evaluate_saved_models(spark, root, out_dir=None, **settings):
+    """Fit and save four cpu forecasters on earlier readings, then add their results on later ones to the evaluations."""
+    out = out_dir or work_dir(spark, "saved-evaluations")
+    readings = _cur(spark, root).checkpoint(eager=True)
+    jobs.fit_cpu_forecasters(readings, f"{out}/models", **settings)
+    read_table(spark, root, "model_performance").write.mode("append").parquet(f"{out}/model_performance")
+    return jobs.evaluate_saved_models(readings, f"{out}/models", f"{out}/model_performance")
+
+
 def late_arrivals(spark, root, late_after_seconds=3600):
     return reports.late_arrivals(_wm(spark, root), late_after_seconds)

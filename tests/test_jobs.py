@@ -11,6 +11,7 @@ from fleetscope import schemas
 from fleetscope import catalog
 from fleetscope.operators import evaluation, monitoring
 from fleetscope.operators.readings import current_readings
+from fleetscope.plans import forecasting
 from fleetscope.sources import ingest
 from fleetscope.sources.tables import read_table
 from fleetscope.streaming import telemetry
@@ -218,6 +219,31 @@ def test_saved_models_forecast_every_storable_reading(spark, scratch):
     assert again.select(*columns).exceptAll(added.select(*columns)).isEmpty()
 
 
+def test_saved_models_are_compared_on_the_same_readings(spark, scratch):
+    """Models with few rounds; the errors of the trees are worked out again from their saved forecasts."""
+    root = data_dir("sf0.001")
+    found = catalog.evaluate_saved_models(spark, root, out_dir=scratch, tabular_params={"maxDepth": 3},
+                                          sequence_settings={"epochs": 1, "hidden": 8})
+    rows = {r.model_name: r for r in found.collect()}
+    assert set(rows) == {"xgboost", "random_forest", "lstm", "gru"}
+    cur = current_readings(read_table(spark, root, "workload_metrics"))
+    actual, seen = {}, {}
+    cut = F.lit(dt.datetime(2024, 3, 11, tzinfo=dt.timezone.utc))
+    for r in cur.filter("cpu_utilization IS NOT NULL").withColumn("later", F.col("timestamp") >= cut).orderBy("timestamp").collect():
+        series = (r.service_id, r.cluster_id)
+        seen[series] = seen.get(series, 0) + 1
+        if seen[series] > 24 and r.later:
+            actual[(r.timestamp, *series)] = r.cpu_utilization
+    assert {r.test_rows for r in rows.values()} == {len(actual)}
+    for name in ("xgboost", "random_forest"):
+        scored = forecasting.saved_forecast(cur, f"{scratch}/models/{name}").collect()
+        errors = [abs(actual[key] - r.predicted_cpu) for r in scored if (key := (r.timestamp, r.service_id, r.cluster_id)) in actual]
+        assert rows[name].mae == pytest.approx(sum(errors) / len(errors))
+    before, stored = read_table(spark, root, "model_performance"), spark.read.parquet(f"{scratch}/model_performance")
+    assert stored.count() == before.count() + 4 and found.join(before, "id").isEmpty() and len({r.id for r in rows.values()}) == 4
+    assert stored.columns == before.columns
+
+
 @pytest.mark.parametrize("use_smote", [False, True])
 def test_weighted_classifier_quality(spark, scratch, use_smote):
     r = catalog.fit_imbalanced(spark, data_dir("sf0.01"), use_smote=use_smote, out_dir=scratch).first()
