@@ -58,7 +58,8 @@ class _LastReadings(StatefulProcessor):
                 known[r.timestamp] = r
             if len(known) > 4 * self._size:
                 known = self._newest(known)
-        self._state.put([tuple(r[c] for c in _COLUMNS) for r in self._newest(known).values()])
+        if known:
+            self._state.put([tuple(r[c] for c in _COLUMNS) for r in self._newest(known).values()])
 
     def _newest(self, known: dict) -> dict:
         return {t: known[t] for t in sorted(known)[-self._size:]}

@@ -157,6 +157,9 @@ def test_batches_read_the_history_only_for_readings_that_come_very_late(spark, s
     assert found[rows[11][1]] == mean(8, 9, 10) and found[rows[13][1]] == mean(9, 10, 11)
     found, late = arrive(12)  # a little late: the state still reaches back far enough
     assert not late and found[rows[12][1]] == mean(9, 10, 11)
+    # A series whose only reading cannot be stored leaves nothing to remember.
+    readings.filter("reading_id = 15").withColumn("service_id", F.lit("b")).withColumn("cost", F.lit(None).cast("double")).write.mode(
+        "append").parquet(f"{scratch}/landing")
     found, late = arrive(4, 14)  # ten hours late
     assert len(late) == 1 and found[rows[4][1]] == mean(1, 2, 3) and found[rows[14][1]] == mean(11, 12, 13)
 
