@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetscope.llm.corpus import stored
+from fleetscope.llm.corpus import spread, stored
 
 
 def _pull_to_least(links: DataFrame, towards_smaller: bool) -> DataFrame:
@@ -22,7 +22,7 @@ def _pull_to_least(links: DataFrame, towards_smaller: bool) -> DataFrame:
             links.select(F.col("b").alias("node"), F.col("a").alias("other"))
         )
     least = around.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("least"))
-    pulled = around.join(least, "node")
+    pulled = around.join(spread(least), "node")
     if towards_smaller:
         moved = pulled.select(F.col("other").alias("a"), F.col("least").alias("b")).unionByName(
             least.select(F.col("node").alias("a"), F.col("least").alias("b"))

@@ -37,6 +37,15 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` as a side of a join that both sides are shuffled for.
+
+    For tables with a row for each document or so: their files can be small enough
+    for a broadcast, which would build all their rows in the driver's memory.
+    """
+    return df.hint("merge")
+
+
 def side_packed(docs: DataFrame, *used: str) -> DataFrame:
     """The ``used`` columns, with all others in one column ``others``.
 

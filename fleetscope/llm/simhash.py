@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.llm.components import connected
-from fleetscope.llm.corpus import read_corpus, stored
+from fleetscope.llm.corpus import read_corpus, spread, stored
 
 SHINGLE_WORDS = 3
 SEED = 42
@@ -97,11 +97,11 @@ def near_links(prints: DataFrame, compared_per_key: int = COMPARED_PER_KEY) -> D
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = _one_wildcard_keys(prints.repartition(tasks, "fingerprint"))
     sizes = keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    shared = stored(keys.join(sizes, "key"), "shared-keys")
+    shared = stored(keys.join(spread(sizes), "key"), "shared-keys")
     few = shared.where(F.col("size") <= compared_per_key)
     near = (
         few.select("key", F.col("fingerprint").alias("a"))
-        .join(few.select("key", F.col("fingerprint").alias("b")), "key")
+        .join(spread(few.select("key", F.col("fingerprint").alias("b"))), "key")
         .where("a < b AND bit_count(a ^ b) <= 2")
         .select("a", "b")
     )
@@ -122,12 +122,12 @@ def near_duplicates(
     marked = stored(fingerprints(docs, shingle_words), "fingerprints")
     prints = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least_doc"))
     groups = connected(near_links(prints.select("fingerprint"), compared_per_key))
-    grouped = prints.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
+    grouped = prints.join(spread(groups.withColumnRenamed("node", "fingerprint")), "fingerprint", "left").withColumn(
         "component", F.coalesce("component", "fingerprint")
     )
     least = grouped.groupBy("component").agg(F.min("least_doc").alias("component_id"))
-    named = grouped.join(least, "component").select("fingerprint", "component_id")
-    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = grouped.join(spread(least), "component").select("fingerprint", "component_id")
+    return marked.join(spread(named), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:

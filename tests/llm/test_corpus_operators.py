@@ -338,3 +338,12 @@ def test_captures_meet_the_list_of_their_time(spark):
     none = url_lists.judge_captures(frames[0], frames[1].limit(0))
     assert none.where("blocked").count() == 0 and none.count() == len(captures)
     assert url_lists.judge_captures(frames[0].limit(0), frames[1]).count() == 0
+
+
+def test_joins_of_near_duplicates_build_no_table_on_the_driver(spark):
+    """Small files of many rows would be broadcast, which takes a gigabyte for half a gigabyte of text."""
+    docs = spark.createDataFrame([(i, f"report {i % 3} of the week") for i in range(9)], "doc_id long, text string")
+    prints = simhash.fingerprints(docs).select("fingerprint").distinct()
+    for found in (simhash.near_duplicates(docs), simhash.near_links(prints)):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
