@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.llm.corpus import read_corpus, set_up, side_packed, side_unpacked, stored
+from fleetscope.llm.corpus import read_corpus, set_up, side_packed, side_unpacked, spread, stored
 from fleetscope.llm.leaks import find_leaks
 from fleetscope.llm.line_rules import clean_by_line
 from fleetscope.llm.mixing import LANGUAGE_WEIGHTS, mixing_rates
@@ -51,8 +51,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     groups = near_duplicates(docs.select(key.alias("doc_id"), "text"))
     first = groups.where("doc_id <=> component_id").groupBy(F.col("doc_id").alias("key")).agg(F.count("*").alias("rows"))
     first, keyed = stored(first, "first-of-groups"), docs.select(key.alias("key"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
-    once = keyed.join(first.where("rows = 1"), "key", "left_semi")
-    repeated = keyed.join(first.where("rows > 1"), "key", "left_semi").dropDuplicates(["key"])
+    once = keyed.join(spread(first.where("rows = 1")), "key", "left_semi")
+    repeated = keyed.join(spread(first.where("rows > 1")), "key", "left_semi").dropDuplicates(["key"])
     return once.unionByName(repeated).select("row.*")
 
 

@@ -63,3 +63,10 @@ def test_whole_run_and_empty_tables(spark, tables):
     none = spark.read.parquet(f"{root}/documents.parquet").where(F.lit(False))
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, none, root).collect() == []
+
+
+def test_kept_rows_are_not_gathered_on_the_driver(spark):
+    docs = spark.createDataFrame([(1, "one text"), (2, "one text"), (3, "another one")], "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    assert "Broadcast" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 3]
