@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 import random
+import re
 
 import pandas as pd
 import pytest
@@ -59,6 +60,26 @@ def test_rolling_and_lags_match_pandas(spark):
             g["cpu_utilization"].shift(3).to_numpy(dtype=float), nan_ok=True)
 
 
+def test_long_frames_are_put_together_from_shorter_ones(spark):
+    """Only means go through 168 readings; the joined frames equal pandas' own, gaps and equal values included."""
+    rnd = random.Random(3)
+    values = [None if i % 7 == 0 else 100 * rnd.random() for i in range(300)] + [0.1] * 200 + [None] * 200
+    rows = [(T0 + dt.timedelta(minutes=i), "service-a", None, v) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "timestamp timestamp, service_id string, cluster_id string, cpu_utilization double")
+    out = features.rolling_features(df, ["cpu_utilization"], chunk_rows=200)
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    long_frame = r"(\w+)\([^()]*\) windowspecdefinition\([^()]*specifiedwindowframe\(RowFrame, -167"
+    assert set(re.findall(long_frame, plan)) == {"avg"}
+    got = out.toPandas().sort_values("timestamp")
+    series = pd.Series([math.nan if v is None else v for v in values])
+    for n in (6, 24, 168):
+        for stat in ("mean", "std", "min", "max"):
+            want = getattr(series.rolling(n, min_periods=2 if stat == "std" else 1), stat)().to_numpy()
+            assert got[f"cpu_utilization_rolling_{stat}_{n}"].to_numpy(dtype=float) == pytest.approx(
+                want, rel=1e-9, abs=1e-7, nan_ok=True)
+    assert got["cpu_utilization_rolling_std_168"].to_numpy()[490] == 0
+
+
 def test_sequences_count_and_content(spark):
     df = _series(spark)
     seq = features.create_sequences(df).toPandas()
