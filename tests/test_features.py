@@ -92,6 +92,12 @@ def test_sequences_count_and_content(spark):
             assert list(s.iloc[0]["sequence"]) == pytest.approx(list(g["cpu_utilization"].iloc[:24]))
 
 
+def test_time_rolling_shuffles_no_computed_statistics_of_readings(spark):
+    """Sums of whole hours come to the readings as rows, so readings need not be shuffled again for a join."""
+    plan = retrieval.time_rolling_features(_series(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan
+
+
 def test_time_rolling_matches_brute_force(spark):
     df = _series(spark)
     out = retrieval.time_rolling_features(df).toPandas()
