@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from fleetscope.operators import features, retrieval
+from fleetscope.plans import forecasting
 
 T0 = dt.datetime(2024, 1, 5, 6, 0)
 
@@ -80,6 +81,24 @@ def test_long_frames_are_put_together_from_shorter_ones(spark):
     assert got["cpu_utilization_rolling_std_168"].to_numpy()[490] == 0
 
 
+def test_history_takes_last_values_from_168_readings_without_going_through_them(spark):
+    rnd = random.Random(5)
+    values = [100 * rnd.random() if i % 7 else None for i in range(300)] + [None] * 200 + [0.5] * 20
+    rows = [(T0 + dt.timedelta(minutes=i), "service-a", None, v, None, v) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "timestamp timestamp, service_id string, cluster_id string, cpu_utilization double, "
+                                     "memory_utilization double, network_utilization double")
+    for chunk_rows in (None, 200):
+        out = forecasting.history_features(df, chunk_rows)
+        plan = out._jdf.queryExecution().optimizedPlan().toString()
+        long_frame = r"(\w+)\([^()]*\) windowspecdefinition\([^()]*specifiedwindowframe\(RowFrame, -168"
+        assert set(re.findall(long_frame, plan)) == {"avg"}
+        got = out.toPandas().sort_values("timestamp")
+        want = pd.Series([math.nan if v is None else v for v in values]).ffill(limit=167).shift(1).to_numpy()
+        for c in ("prev_cpu", "prev_network"):
+            assert got[c].to_numpy(dtype=float) == pytest.approx(want, nan_ok=True)
+        assert got["prev_memory"].isna().all()
+
+
 def test_sequences_count_and_content(spark):
     df = _series(spark)
     seq = features.create_sequences(df).toPandas()
