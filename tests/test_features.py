@@ -159,6 +159,18 @@ def test_point_in_time_join_edges(spark):
     assert got == {"s1": 1.0, "s2": 3.0, "s3": None, "s4": None, "s5": 7.0, "s6": None, "s7": None}
 
 
+def test_point_in_time_join_at_all_times(spark):
+    """Requests soon after the start of a bucket find the feature rows of the one before it."""
+    start, hour = dt.datetime(2024, 2, 1), dt.timedelta(hours=1)
+    given = [i for i in range(0, 480, 7) if i % 5]  # hours with a feature row, some of them over a day apart
+    view = spark.createDataFrame([("s", start + i * hour, float(i)) for i in given], "service_id string, at timestamp, v double")
+    ents = spark.createDataFrame([("s", start + i * hour, i) for i in range(500)], "service_id string, event_timestamp timestamp, i int")
+    for ttl in (5, 24):
+        found = retrieval.point_in_time_join(ents, view, ttl=ttl * hour, value_cols=["v"], view_time="at", created_col=None)
+        assert {r["i"]: r["v"] for r in found.collect()} == {
+            i: max((float(g) for g in given if i - ttl <= g <= i), default=None) for i in range(500)}
+
+
 def test_latest_features_respects_ttl(spark):
     t = dt.datetime(2024, 4, 1)
     rows = [("a", t - dt.timedelta(hours=2), t, 1.0), ("a", t - dt.timedelta(hours=1), t, 2.0),

@@ -59,6 +59,12 @@ def test_feature_set_keeps_every_request(spark):
         catalog.feature_set(spark, root, "nightly")
 
 
+def test_feature_set_prepares_readings_once(spark):
+    fs = catalog.feature_set(spark, data_dir("sf0.001"))
+    # the rank by which corrected readings replace earlier ones
+    assert "_fs_rank" not in fs._jdf.queryExecution().optimizedPlan().toString()
+
+
 @pytest.mark.parametrize("cell", ["lstm", "gru"])
 def test_recurrent_gradients_match_finite_differences(cell):
     cfg = recurrent.RNNConfig(cell=cell, hidden=4, layers=2, dropout=0.0)
