@@ -65,6 +65,15 @@ def test_feature_set_prepares_readings_once(spark):
     assert "_fs_rank" not in fs._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_large_training_tables_are_cut_into_even_parts(spark):
+    def sizes(rows):
+        parts = training.in_even_parts(spark.range(0, rows, 1, 1), part_rows=10)
+        return [r["count"] for r in parts.groupBy(F.spark_partition_id()).count().collect()]
+
+    assert sizes(10) == [10]
+    assert sum(sizes(200)) == 200 and max(sizes(200)) <= 20
+
+
 @pytest.mark.parametrize("cell", ["lstm", "gru"])
 def test_recurrent_gradients_match_finite_differences(cell):
     cfg = recurrent.RNNConfig(cell=cell, hidden=4, layers=2, dropout=0.0)
